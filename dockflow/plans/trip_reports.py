@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import cleaning, demand
+from dockflow.operators import cleaning, demand, stats
 from dockflow.sources.sinks import write_table
 from dockflow.session import scratch_dir
 from dockflow.sources.tables import read_rentals, table_path
@@ -125,3 +125,47 @@ def rolling_7day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.round_trip_share(cleaned(spark, data_dir))
+
+
+def trip_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.trip_statistics(cleaned(spark, data_dir))
+
+
+def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.trip_summary(cleaned(spark, data_dir))
+
+
+def duration_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.duration_variance(cleaned(spark, data_dir))
+
+
+def trip_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.trip_correlations(cleaned(spark, data_dir))
+
+
+def median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.median_duration(cleaned(spark, data_dir))
+
+
+def trips_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.trips_above_median(cleaned(spark, data_dir))
+
+
+def trips_above_median_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.trips_above_median(cleaned(spark, data_dir), corrected=True)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_duration_quantiles(cleaned(spark, data_dir))
+
+
+def link_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.link_duration_stats(cleaned(spark, data_dir))
+
+
+def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.duration_histogram(cleaned(spark, data_dir))
+
+
+def duration_hour_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.duration_hour_fit(cleaned(spark, data_dir))
