@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import cleaning, demand, stats
+from dockflow.operators import cleaning, demand, fleet, stats
 from dockflow.sources.sinks import write_table
 from dockflow.session import scratch_dir
 from dockflow.sources.tables import read_rentals, table_path
@@ -169,3 +169,22 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_hour_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.duration_hour_fit(cleaned(spark, data_dir))
+
+
+def bike_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.bike_usage(cleaned(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.bike_relocations(cleaned(spark, data_dir))
+
+
+def approx_distinct_bikes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.approx_distinct_bikes_per_month(cleaned(spark, data_dir))
+
+
+def trip_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load every extract of the data folder into a keyed trip table and return the table."""
+    from dockflow.plans.trip_upsert import upsert_extracts
+
+    return upsert_extracts(spark, raw_rentals(spark, data_dir), table_dir or scratch_dir(spark, "trip_upsert"))
