@@ -217,3 +217,16 @@ def station_period_volume_start(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_period_volume_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.station_period_volume(cleaned(spark, data_dir), load_station_dimension(spark, data_dir), "end")
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from dockflow.operators import learning
+
+    return learning.daily_demand_forecast(cleaned(spark, data_dir))
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from dockflow.operators import learning
+
+    trips = materialise(cleaned(spark, data_dir))
+    return learning.station_profile_clusters(trips, near_pairs(spark, data_dir))
