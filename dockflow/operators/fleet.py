@@ -15,10 +15,26 @@ from dockflow.operators.cleaning import over_clean_trips
 
 ORDER_KEYS = ["start_rental_date_time", "end_rental_date_time", "rental_id"]
 
+# The typed extract columns; every other cleaned column is derived from them.
+SOURCE_COLUMNS = [
+    "rental_id", "duration", "bike_id", "start_rental_date_time", "end_rental_date_time",
+    "start_station_id", "end_station_id", "start_station_name", "end_station_name",
+]
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips with exact repeated rows counted once.
+
+    Every cleaned column is a function of the nine typed extract columns,
+    so deduplicating on those nine equals deduplicating on the whole row
+    while shuffling less than half the data.
+    """
+    return trips.dropDuplicates(SOURCE_COLUMNS)
+
 
 def bike_usage(trips: DataFrame) -> DataFrame:
     """Per bike over distinct trip rows: trips, hours, stations visited, first and last start."""
-    distinct_rows = trips.distinct()
+    distinct_rows = distinct_trips(trips)
     per_bike = (distinct_rows.groupBy("bike_id")
                 .agg(F.count(F.lit(1)).alias("n_trips"),
                      F.sum(F.col("duration") / 3600).alias("hours"),
@@ -38,7 +54,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     that cross months join each month's last trip to the first trip of the
     bike's next active month, found from per-month aggregates.
     """
-    rows = (trips.distinct().select("bike_id", "rental_id", "start_rental_date_time", "end_rental_date_time",
+    rows = (distinct_trips(trips).select("bike_id", "rental_id", "start_rental_date_time", "end_rental_date_time",
                                     "start_station_id", "end_station_id")
             .withColumn("month", F.date_trunc("month", F.col("start_rental_date_time"))))
     order = Window.partitionBy("bike_id", "month").orderBy(*ORDER_KEYS)

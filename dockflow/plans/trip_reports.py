@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators import cleaning, demand, fleet, stats
 from dockflow.sources.sinks import write_table
 from dockflow.session import scratch_dir
-from dockflow.sources.tables import read_rentals, table_path
+from dockflow.sources.tables import read_rentals, spread_input, table_path
 
 
 def raw_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trip extract lines of a data folder."""
-    return read_rentals(spark, table_path(data_dir, "rentals"))
+    lines = read_rentals(spark, table_path(data_dir, "rentals"))
+    return spread_input(lines, ["rental_id", "start_rental_date_time", "bike_id", "source_file"])
 
 
 def cleaned(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
