@@ -242,3 +242,26 @@ STATIONS_WITHOUT_TRIPS_SQL = over_clean_trips(f"""
 SELECT station_id, station_name FROM dim
 WHERE station_id NOT IN (SELECT start_station_id FROM clean_trips UNION SELECT end_station_id FROM clean_trips)
 """.lstrip())
+
+
+def _poi_profile_sql(side: str) -> str:
+    from dockflow.functions.categories import CATEGORY_LABELS
+
+    columns = ", ".join(f"count(*) FILTER (WHERE building_category = '{c}') AS \"{c}\"" for c in CATEGORY_LABELS)
+    nulls = ", ".join(f"CASE WHEN \"{c}\" > 0 THEN \"{c}\" END AS \"{c}\"" for c in CATEGORY_LABELS)
+    return over_clean_trips(f"""
+, pairs AS ({POIS_NEAR_STATIONS_SQL}),
+pivoted AS (SELECT station_id, {columns} FROM pairs GROUP BY station_id),
+modes AS (
+  SELECT {side}_station_id, {side}_time_of_day AS mode_{side}_time_of_day FROM (
+    SELECT {side}_station_id, {side}_time_of_day,
+           row_number() OVER (PARTITION BY {side}_station_id ORDER BY count(*) DESC, {side}_time_of_day) AS rk
+    FROM clean_trips GROUP BY {side}_station_id, {side}_time_of_day)
+  WHERE rk = 1)
+SELECT station_id, {nulls}, m.{side}_station_id, m.mode_{side}_time_of_day
+FROM pivoted p LEFT JOIN modes m ON p.station_id = m.{side}_station_id""".lstrip())
+
+
+# DuckDB SQL: per station with nearby POIs, counts per category (NULL when none) and the modal day-part.
+STATION_POI_PROFILE_START_SQL = _poi_profile_sql("start")
+STATION_POI_PROFILE_END_SQL = _poi_profile_sql("end")

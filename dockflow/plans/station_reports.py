@@ -230,3 +230,11 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     trips = materialise(cleaned(spark, data_dir))
     return learning.station_profile_clusters(trips, near_pairs(spark, data_dir))
+
+
+def station_poi_profile_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.station_poi_profile(near_pairs(spark, data_dir), cleaned(spark, data_dir), "start")
+
+
+def station_poi_profile_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.station_poi_profile(near_pairs(spark, data_dir), cleaned(spark, data_dir), "end")
