@@ -133,6 +133,11 @@ def with_bng(df: DataFrame, lon: str = "longitude", lat: str = "latitude",
     return step.drop(*[c for c in step.columns if c.startswith(_PREFIX)])
 
 
+def make_point(lon: Column, lat: Column) -> Column:
+    """A WGS84 point as a struct, longitude first: ``struct(x=lon, y=lat)``."""
+    return F.struct(lon.alias("x"), lat.alias("y"))
+
+
 def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance between projected points, metres."""
     return F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2))

@@ -59,48 +59,86 @@ def trim_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
-def clean_trips(raw: DataFrame, corrected: bool = False, keep_source: bool = False) -> DataFrame:
-    """Cast, filter and enrich raw trip lines into the cleaned trip table.
+def cast_numeric(df: DataFrame) -> DataFrame:
+    """Duration to double and the four ids to 32-bit int through double."""
+    return df.withColumns({c: typed_value(c) for c in ["duration"] + ID_COLUMNS})
 
-    A line is dropped when any typed column is missing or NaN; derived columns
-    are missing exactly when their source is, so the check runs on the nine
-    typed columns before anything is derived. Repeated lines and reused rental
-    ids stay. Names are trimmed after the drop. Both month columns come from
-    the start date and an end hour of 0-5 is 'n.a.' unless the trip also
-    started at 0-5; ``corrected=True`` takes the end month from the end date
-    and makes every end hour of 0-5 night. ``keep_source`` carries
-    ``source_file`` as the last column.
-    """
-    extra = ["source_file"] if keep_source else []
-    typed = raw.select(*[typed_value(c).alias(c) for c in TRIP_COLUMNS], *extra)
+
+def parse_timestamps(df: DataFrame) -> DataFrame:
+    """Start and end times to zone-less timestamps; other text becomes NULL."""
+    return df.withColumns({c: typed_value(c) for c in TIME_COLUMNS})
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drop a row with NULL in any typed column or NaN in the duration."""
     keep = F.lit(True)
     for c in CHECK_ORDER:
         col = F.col(c)
         keep = keep & (col.isNotNull() & ~F.isnan(col) if c == "duration" else col.isNotNull())
-    kept = typed.filter(keep)
-
-    start_ts, end_ts = F.col("start_rental_date_time"), F.col("end_rental_date_time")
-    days = kept.withColumns({
-        "start_station_name": trim_spaces(F.col("start_station_name")),
-        "end_station_name": trim_spaces(F.col("end_station_name")),
-        "start_day": F.to_date(start_ts),
-        "end_day": F.to_date(end_ts),
-        "start_hour": F.hour(start_ts),
-        "end_hour": F.hour(end_ts),
+    return df.filter(keep)
+
+
+def trim_names(df: DataFrame) -> DataFrame:
+    """Strip outer U+0020 spaces from both station names."""
+    return df.withColumns({c: trim_spaces(F.col(c)) for c in NAME_COLUMNS})
+
+
+def calendar_parts(df: DataFrame, side: str, corrected: bool = False) -> DataFrame:
+    """Date, weekday name and month name of one side's time.
+
+    As the analysis defines it, the month of both sides comes from the start
+    date; ``corrected=True`` takes the end month from the end date.
+    """
+    ts = F.col(f"{side}_rental_date_time")
+    day = F.to_date(ts)
+    month_source = day if (side == "start" or corrected) else F.to_date(F.col("start_rental_date_time"))
+    return df.withColumns({
+        f"{side}_day": day,
+        f"{side}_day_of_week": weekday_name(day),
+        f"{side}_month": month_name(month_source),
     })
-    enriched = days.withColumns({
-        "start_day_of_week": weekday_name(F.col("start_day")),
-        "start_month": month_name(F.col("start_day")),
-        "start_minute": F.minute(start_ts),
-        "end_day_of_week": weekday_name(F.col("end_day")),
-        "end_month": month_name(F.col("end_day") if corrected else F.col("start_day")),
-        "end_minute": F.minute(end_ts),
+
+
+def clock_parts(df: DataFrame, side: str) -> DataFrame:
+    """Hour and minute of one side's time."""
+    ts = F.col(f"{side}_rental_date_time")
+    return df.withColumns({f"{side}_hour": F.hour(ts), f"{side}_minute": F.minute(ts)})
+
+
+def duration_units(df: DataFrame) -> DataFrame:
+    """Duration in whole minutes, hours and days, halves rounded away from zero."""
+    return df.withColumns({
         "duration_min": F.round(F.col("duration") / 60),
         "duration_hour": F.round(F.col("duration") / 3600),
         "duration_day": F.round(F.col("duration") / 86400),
-        "start_time_of_day": day_part(F.col("start_hour")),
-        "end_time_of_day": end_day_part(F.col("end_hour"), F.col("start_hour"), corrected),
     })
+
+
+def time_of_day(df: DataFrame, side: str, corrected: bool = False) -> DataFrame:
+    """Day-part of one side's hour (the end side may give 'n.a.', see ``end_day_part``)."""
+    if side == "start":
+        return df.withColumn("start_time_of_day", day_part(F.col("start_hour")))
+    return df.withColumn("end_time_of_day", end_day_part(F.col("end_hour"), F.col("start_hour"), corrected))
+
+
+def clean_trips(raw: DataFrame, corrected: bool = False, keep_source: bool = False) -> DataFrame:
+    """Cast, filter and enrich raw trip lines into the cleaned trip table.
+
+    The steps run in the analysis' order: casts, timestamp parsing, the drop
+    of rows with any missing or NaN typed column, then name trimming and the
+    derived calendar, clock, duration and day-part columns. Derived columns
+    are missing exactly when their source is, so dropping before deriving
+    keeps the same rows. Repeated lines and reused rental ids stay.
+    ``corrected=True`` takes the end month from the end date and makes every
+    end hour of 0-5 night. ``keep_source`` carries ``source_file`` last.
+    """
+    extra = ["source_file"] if keep_source else []
+    typed = raw.select(*TRIP_COLUMNS, *extra).transform(cast_numeric).transform(parse_timestamps)
+    enriched = (typed.transform(drop_incomplete).transform(trim_names)
+                .transform(calendar_parts, "start").transform(calendar_parts, "end", corrected)
+                .transform(clock_parts, "start").transform(clock_parts, "end")
+                .transform(duration_units)
+                .transform(time_of_day, "start").transform(time_of_day, "end", corrected))
     return enriched.select(*CLEAN_COLUMNS, *extra)
 
 

@@ -26,29 +26,44 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull() | F.isnan(c) if is_double else c.isNull()
 
 
-def station_null_columns(stations: DataFrame) -> DataFrame:
-    """Station-file columns holding any NULL (or NaN), with how many rows miss them."""
-    counts = stations.agg(*[F.count_if(_missing(stations, c)).alias(c) for c in STATION_DATA_COLUMNS])
+def null_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns holding any NULL (or NaN for floating columns), with how many rows miss them."""
+    counts = df.agg(*[F.count_if(_missing(df, c)).alias(c) for c in columns])
     rows = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing"))
-                              for c in STATION_DATA_COLUMNS]))
+                              for c in columns]))
     return counts.select(rows).filter(F.col("n_missing") > 0)
 
 
-def station_uniqueness(stations: DataFrame) -> DataFrame:
-    """Whether each station column is unique, NULL counting as one value."""
+def column_uniqueness(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whether each column is unique, NULL counting as one value; one aggregation for all columns."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in STATION_DATA_COLUMNS:
+    for c in columns:
         # A one-field struct is never NULL itself, so NULL values count as one distinct value.
         aggs.append(F.count_distinct(F.struct(F.col(c))).alias(c))
-    counts = stations.agg(*aggs)
+    counts = df.agg(*aggs)
     rows = F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), (F.col(c) == F.col("n_rows")).alias("is_unique"),
                  F.col("n_rows"), F.col(c).alias("n_distinct"))
-        for c in STATION_DATA_COLUMNS
+        for c in columns
     ]))
     return counts.select(rows)
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column with their row counts."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def station_null_columns(stations: DataFrame) -> DataFrame:
+    """Station-file columns holding any NULL (or NaN), with how many rows miss them."""
+    return null_columns(stations, STATION_DATA_COLUMNS)
+
+
+def station_uniqueness(stations: DataFrame) -> DataFrame:
+    """Whether each station column is unique, NULL counting as one value."""
+    return column_uniqueness(stations, STATION_DATA_COLUMNS)
+
+
 def station_duplicate_coordinates(stations: DataFrame) -> DataFrame:
     """Lines whose exact (longitude, latitude) pair occurred on an earlier line.
 

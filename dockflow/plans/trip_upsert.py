@@ -19,6 +19,7 @@ partial aggregation on every task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +34,15 @@ VERSION_ORDER = [
 TABLE_COLUMNS = CLEAN_COLUMNS + ["source_file"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+LOG_SCHEMA = "source_file string, version bigint"
 
 
 def loaded_extracts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The log of loaded extracts: source_file and the version that took it in."""
-    path = f"{table_dir}/loaded"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "source_file string, version bigint")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/loaded")
+    except AnalysisException:
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def current_version(spark: SparkSession, table_dir: str):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.geo import wkt_point
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """Write a DataFrame as a Parquet table and return its path."""
@@ -26,11 +28,6 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def wkt_point(x: Column, y: Column) -> Column:
-    """Projected point as WKT text with three decimals, NULL when x is NULL."""
-    return F.when(x.isNotNull() & y.isNotNull(), F.format_string("POINT (%.3f %.3f)", x, y))
-
-
 def write_geo_table(df: DataFrame, path: str, x: str = "x", y: str = "y", single_file: bool = False) -> str:
     """Write a table with its projected point as a WKT ``geometry`` column."""
     with_geometry = df if "geometry" in df.columns else df.withColumn("geometry", wkt_point(F.col(x), F.col(y)))

@@ -131,3 +131,9 @@ def read_buildings(spark: SparkSession, path: str, crs: str = "EPSG:4326") -> Da
     """Building footprints: one outer ring of (lon, lat) vertices per row."""
     check_crs(crs)
     return spark.read.schema(BUILDINGS_SCHEMA).parquet(path)
+
+
+def register_trips_view(df: DataFrame, name: str = "trips") -> DataFrame:
+    """Expose a (cleaned) trip table to SQL under ``name``; returns the same DataFrame."""
+    df.createOrReplaceTempView(name)
+    return df
