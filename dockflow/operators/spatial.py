@@ -97,7 +97,7 @@ def buildings_near_stations(footprints: DataFrame, dimension: DataFrame, radius:
                     F.coalesce("area_m2", F.lit(0.0)).alias("area_m2")))
 
 
-def nearest_rail_station(dimension: DataFrame, rails: DataFrame, base_cell: float = 500.0) -> DataFrame:
+def nearest_rail_station(dimension: DataFrame, rails: DataFrame, base_cell: float | None = None) -> DataFrame:
     """Nearest railway station of each projected docking station, searched over the whole layer.
 
     Search runs level by level over grids whose cell size doubles. At level L
@@ -106,7 +106,9 @@ def nearest_rail_station(dimension: DataFrame, rails: DataFrame, base_cell: floa
     within ``c`` it is exact, because every closer point is inside the block.
     Stations not yet resolved move to the next level. At the last level a
     cell spans the extent of both layers, so every station is resolved. Ties
-    go to the smallest ``osm_id`` in code-point order.
+    go to the smallest ``osm_id`` in code-point order. By default the first
+    cell size is the typical spacing of railway stations over the extent, so
+    most stations resolve at the first or second level.
     """
     stations = (dimension.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
                 .select("station_id", F.col("x").alias("sx"), F.col("y").alias("sy")))
@@ -118,8 +120,11 @@ def nearest_rail_station(dimension: DataFrame, rails: DataFrame, base_cell: floa
             .agg(F.max("vx") - F.min("vx"), F.max("vy") - F.min("vy"), F.count(F.lit(1))).first())
     schema = "station_id bigint, rail_osm_id string, rail_name string, distance_m double"
     spark = dimension.sparkSession
-    if span is None or span[0] is None or points.isEmpty():
+    n_rails = points.count()
+    if span is None or span[0] is None or n_rails == 0:
         return spark.createDataFrame([], schema)
+    if base_cell is None:
+        base_cell = max(100.0, max(span[0], span[1]) / math.sqrt(n_rails))
     extent = max(span[0], span[1], base_cell)
     levels = max(0, math.ceil(math.log2(extent / base_cell))) + 1
     resolved = []

@@ -9,12 +9,15 @@ ordered reports go to a single file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import cleaning, demand, layers, profiles, spatial
 from dockflow.session import scratch_dir
 from dockflow.sources.sinks import write_report, write_table
-from dockflow.sources.tables import read_point_layer, read_rentals, read_stations, table_path
+from dockflow.plans.trip_reports import raw_rentals
+from dockflow.sources.tables import read_point_layer, read_stations, table_path
 
 
 def build_reports(trips: DataFrame, dimension: DataFrame, pairs: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
@@ -38,22 +41,39 @@ def build_reports(trips: DataFrame, dimension: DataFrame, pairs: DataFrame) -> d
     return reports
 
 
-def report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 parallel_jobs: int = 4) -> DataFrame:
     """Run the whole analysis from a data folder and write every table; returns (report, rows, path)."""
     out = out_dir or scratch_dir(spark, "reports")
-    write_table(cleaning.clean_trips(read_rentals(spark, table_path(data_dir, "rentals"))), f"{out}/clean_trips")
+
+    def store_trips() -> None:
+        write_table(cleaning.clean_trips(raw_rentals(spark, data_dir)), f"{out}/clean_trips")
+
+    def store_layers() -> None:
+        stations = read_stations(spark, table_path(data_dir, "stations"))
+        write_table(layers.station_dimension(stations), f"{out}/station_dimension")
+        write_table(layers.poi_layer(read_point_layer(spark, table_path(data_dir, "pois"))), f"{out}/poi_layer")
+        write_table(spatial.pois_near_stations(spark.read.parquet(f"{out}/poi_layer"),
+                                               spark.read.parquet(f"{out}/station_dimension")),
+                    f"{out}/pois_near_stations")
+
+    # The trip table and the spatial layers do not depend on each other.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(store_trips), pool.submit(store_layers)]:
+            done.result()
     trips = spark.read.parquet(f"{out}/clean_trips")
-    stations = read_stations(spark, table_path(data_dir, "stations"))
-    write_table(layers.station_dimension(stations), f"{out}/station_dimension")
     dimension = spark.read.parquet(f"{out}/station_dimension")
-    write_table(layers.poi_layer(read_point_layer(spark, table_path(data_dir, "pois"))), f"{out}/poi_layer")
-    pois = spark.read.parquet(f"{out}/poi_layer")
-    write_table(spatial.pois_near_stations(pois, dimension), f"{out}/pois_near_stations")
     pairs = spark.read.parquet(f"{out}/pois_near_stations")
-    written = []
-    for name, (df, single) in build_reports(trips, dimension, pairs).items():
+    reports = build_reports(trips, dimension, pairs)
+
+    def write_one(name: str) -> tuple[str, int, str]:
+        df, single = reports[name]
         path = f"{out}/reports/{name}"
         write_report(df, path, single_file=single)
-        written.append((name, path))
-    counts = [(name, spark.read.option("header", True).csv(path).count(), path) for name, path in written]
+        return name, spark.read.option("header", True).csv(path).count(), path
+
+    # The reports are independent jobs over stored tables; submitting several
+    # at once keeps every core busy while each small job waits on its stages.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(write_one, reports))
     return spark.createDataFrame(counts, "report string, n_rows bigint, path string")
