@@ -2,8 +2,9 @@
 
 A popular bike can hold a large share of all trips, so no job here keeps a
 whole bike's history in one task: usage is an aggregate with partial
-aggregation, and relocation pairs are found inside (bike, month) slices plus
-one small pass over each bike's monthly first and last trips.
+aggregation, and relocation pairs are found inside (bike, day) slices plus
+one pass over each bike's daily first and last trips, which has one row per
+bike and active day.
 """
 
 from __future__ import annotations
@@ -50,14 +51,15 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     """Consecutive trips of a bike where the next starts elsewhere than the previous ended.
 
     Trips are ordered per bike by start time, end time and rental id. Pairs
-    inside one calendar month come from a window over (bike, month); pairs
-    that cross months join each month's last trip to the first trip of the
-    bike's next active month, found from per-month aggregates.
+    inside one start day come from a window over (bike, day); pairs that
+    cross days join each day's last trip to the first trip of the bike's next
+    active day, found from per-day aggregates. A slice is bounded by how many
+    rentals one bike can make in a day, however long the history.
     """
     rows = (distinct_trips(trips).select("bike_id", "rental_id", "start_rental_date_time", "end_rental_date_time",
                                     "start_station_id", "end_station_id")
-            .withColumn("month", F.date_trunc("month", F.col("start_rental_date_time"))))
-    order = Window.partitionBy("bike_id", "month").orderBy(*ORDER_KEYS)
+            .withColumn("slice", F.to_date(F.col("start_rental_date_time"))))
+    order = Window.partitionBy("bike_id", "slice").orderBy(*ORDER_KEYS)
     inside = (rows.withColumn("prev", F.lag(F.struct(*rows.columns)).over(order))
               .filter(F.col("prev").isNotNull())
               .select("bike_id", F.col("prev.end_station_id").alias("from_station_id"),
@@ -66,8 +68,8 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
                       F.col("prev.end_rental_date_time").alias("idle_from"),
                       F.col("start_rental_date_time").alias("idle_to")))
     trip = F.struct(*ORDER_KEYS, "start_station_id", "end_station_id")
-    ends = rows.groupBy("bike_id", "month").agg(F.min(trip).alias("first"), F.max(trip).alias("last"))
-    across_order = Window.partitionBy("bike_id").orderBy("month")
+    ends = rows.groupBy("bike_id", "slice").agg(F.min(trip).alias("first"), F.max(trip).alias("last"))
+    across_order = Window.partitionBy("bike_id").orderBy("slice")
     across = (ends.withColumn("prev_last", F.lag("last").over(across_order))
               .filter(F.col("prev_last").isNotNull())
               .select("bike_id", F.col("prev_last.end_station_id").alias("from_station_id"),

@@ -9,12 +9,14 @@ after a shuffle of their vertices.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.categories import poi_category, poi_category_sql
 from dockflow.functions.geo import BUFFER_QUAD_SEGS, BUFFER_RADIUS_M, buffer_ring, with_bng, wkt_point
-from dockflow.functions.geo_sql import bng_sql
+from dockflow.functions.geo_sql import bng_sql, double_literal
 from dockflow.sources.tables import check_crs
 
 STATION_DATA_COLUMNS = ["station_id", "station_name", "longitude", "latitude"]
@@ -165,8 +167,10 @@ def building_footprints(buildings: DataFrame, crs: str = "EPSG:4326") -> DataFra
     return with_ring.select(
         "osm_id", "type", "ring", valid.alias("valid"),
         F.when(valid, F.abs(twice_area) / 2).otherwise(F.lit(0.0)).alias("area_m2"),
-        (F.aggregate(distinct_pts, F.lit(0.0), lambda acc, p: acc + p["x"]) / F.size(distinct_pts)).alias("cx"),
-        (F.aggregate(distinct_pts, F.lit(0.0), lambda acc, p: acc + p["y"]) / F.size(distinct_pts)).alias("cy"),
+        F.try_divide(F.aggregate(distinct_pts, F.lit(0.0), lambda acc, p: acc + p["x"]), F.size(distinct_pts))
+        .alias("cx"),
+        F.try_divide(F.aggregate(distinct_pts, F.lit(0.0), lambda acc, p: acc + p["y"]), F.size(distinct_pts))
+        .alias("cy"),
     )
 
 
@@ -225,3 +229,41 @@ FROM ({bng_sql('SELECT * FROM pois')})"""
 
 POI_CLASS_VALUES_SQL = f"""
 SELECT fclass, {poi_category_sql('fclass')} AS building_category, count(*) AS n_pois FROM pois GROUP BY fclass"""
+
+STATION_BUFFERS_SQL = f"""
+SELECT station_id,
+       list_transform(range(0, 21), lambda k: {{'x': x + 200.0 * cos((k % 20) * {double_literal(2 * math.pi / 20)}),
+                                           'y': y + 200.0 * sin((k % 20) * {double_literal(2 * math.pi / 20)})}})
+         AS ring
+FROM ({STATION_DIMENSION_SQL}) WHERE x IS NOT NULL AND y IS NOT NULL"""
+
+_VERTICES_SQL = """
+SELECT osm_id, pos, pt.lon AS longitude, pt.lat AS latitude
+FROM (SELECT osm_id, generate_subscripts(outline, 1) AS pos, unnest(outline) AS pt FROM buildings)"""
+
+BUILDING_FOOTPRINTS_SQL = f"""
+WITH proj AS ({bng_sql(_VERTICES_SQL)}),
+rings AS (SELECT osm_id, list({{'x': x, 'y': y}} ORDER BY pos) AS raw FROM proj GROUP BY osm_id),
+b AS (SELECT b.osm_id, b.type, coalesce(len(b.outline) >= 1 AND b.outline[1] = b.outline[-1], false) AS closed,
+             coalesce(r.raw, []) AS raw
+      FROM buildings b LEFT JOIN rings r ON b.osm_id = r.osm_id),
+c AS (SELECT osm_id, type, CASE WHEN closed OR len(raw) = 0 THEN raw ELSE list_append(raw, raw[1]) END AS ring FROM b)
+SELECT osm_id, type, ring, len(ring) >= 4 AS valid,
+       CASE WHEN len(ring) >= 4 THEN abs(list_sum(list_transform(range(1, len(ring)),
+            lambda i: (ring[i].x - ring[1].x) * (ring[i + 1].y - ring[1].y)
+                 - (ring[i + 1].x - ring[1].x) * (ring[i].y - ring[1].y)))) / 2 ELSE 0.0 END AS area_m2,
+       list_avg(list_transform(ring[1:greatest(len(ring) - 1, 1)], lambda p: p.x)) AS cx,
+       list_avg(list_transform(ring[1:greatest(len(ring) - 1, 1)], lambda p: p.y)) AS cy
+FROM c"""
+
+LAYER_EXTENT_SQL = f"""
+WITH s AS ({STATION_DIMENSION_SQL}), p AS ({bng_sql('SELECT * FROM pois')}),
+v AS ({bng_sql(_VERTICES_SQL)}), r AS ({bng_sql('SELECT * FROM rail_stations')})
+SELECT 'stations' AS layer, min(x) AS minx, min(y) AS miny, max(x) AS maxx, max(y) AS maxy,
+       count(DISTINCT station_id) AS n_features FROM s WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL SELECT 'pois', min(x), min(y), max(x), max(y), count(DISTINCT osm_id) FROM p
+  WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL SELECT 'buildings', min(x), min(y), max(x), max(y), count(DISTINCT osm_id) FROM v
+  WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL SELECT 'rail_stations', min(x), min(y), max(x), max(y), count(DISTINCT osm_id) FROM r
+  WHERE x IS NOT NULL AND y IS NOT NULL"""

@@ -23,7 +23,8 @@ from dockflow.functions.categories import poi_category_sql
 from dockflow.functions.geo import (
     BUFFER_QUAD_SEGS, BUFFER_RADIUS_M, EDGE_SLACK_M, in_regular_polygon, planar_distance,
 )
-from dockflow.functions.geo_sql import bng_sql, double_literal as _lit
+from dockflow.functions.geo_sql import bng_sql, double_literal
+from dockflow.operators.layers import BUILDING_FOOTPRINTS_SQL
 from dockflow.operators.cleaning import over_clean_trips
 
 # Largest number of rows a join side may have to be broadcast to every task.
@@ -191,8 +192,8 @@ _APOTHEM = BUFFER_RADIUS_M * math.cos(math.pi / (4 * BUFFER_QUAD_SEGS))
 def _in_polygon_sql(dx: str, dy: str) -> str:
     dx, dy = f"({dx})", f"({dy})"
     t = f"atan2({dy}, {dx})"
-    return (f"sqrt({dx} * {dx} + {dy} * {dy}) * cos((({t} % {_lit(_SECTOR)}) + {_lit(_SECTOR)}) % {_lit(_SECTOR)} "
-            f"- {_lit(_SECTOR / 2)}) <= {_lit(_APOTHEM + EDGE_SLACK_M)}")
+    return (f"sqrt({dx} * {dx} + {dy} * {dy}) * cos((({t} % {double_literal(_SECTOR)}) + {double_literal(_SECTOR)}) % {double_literal(_SECTOR)} "
+            f"- {double_literal(_SECTOR / 2)}) <= {double_literal(_APOTHEM + EDGE_SLACK_M)}")
 
 
 def _pairs_sql(condition: str) -> str:
@@ -200,13 +201,13 @@ def _pairs_sql(condition: str) -> str:
 WITH dim AS ({_DIMENSION_SQL}), poi AS ({_POI_LAYER_SQL})
 SELECT p.osm_id, p.fclass, p.building_category, d.station_id, d.station_name, d.longitude, d.latitude,
        sqrt((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y)) AS distance_m
-FROM poi p JOIN dim d ON abs(p.x - d.x) <= {_lit(BUFFER_RADIUS_M)} AND abs(p.y - d.y) <= {_lit(BUFFER_RADIUS_M)}
+FROM poi p JOIN dim d ON abs(p.x - d.x) <= {double_literal(BUFFER_RADIUS_M)} AND abs(p.y - d.y) <= {double_literal(BUFFER_RADIUS_M)}
 WHERE {condition}"""
 
 
 POIS_NEAR_STATIONS_SQL = _pairs_sql(_in_polygon_sql("p.x - d.x", "p.y - d.y"))
 POIS_WITHIN_RADIUS_CIRCLE_SQL = _pairs_sql(
-    f"sqrt((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y)) <= {_lit(BUFFER_RADIUS_M + EDGE_SLACK_M)}")
+    f"sqrt((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y)) <= {double_literal(BUFFER_RADIUS_M + EDGE_SLACK_M)}")
 
 STATION_CATEGORY_COUNTS_SQL = f"""
 SELECT station_id, station_name, building_category, count(*) AS count FROM ({POIS_NEAR_STATIONS_SQL})
@@ -270,3 +271,13 @@ FROM pivoted p LEFT JOIN modes m ON p.station_id = m.{side}_station_id""".lstrip
 # DuckDB SQL: per station with nearby POIs, counts per category (NULL when none) and the modal day-part.
 STATION_POI_PROFILE_START_SQL = _poi_profile_sql("start")
 STATION_POI_PROFILE_END_SQL = _poi_profile_sql("end")
+
+BUILDINGS_NEAR_STATIONS_SQL = f"""
+WITH dim AS ({_DIMENSION_SQL}), fp AS (SELECT * FROM ({BUILDING_FOOTPRINTS_SQL}) WHERE valid),
+inside AS (
+  SELECT d.station_id, f.area_m2 FROM dim d JOIN fp f
+    ON abs(f.cx - d.x) <= {double_literal(BUFFER_RADIUS_M)} AND abs(f.cy - d.y) <= {double_literal(BUFFER_RADIUS_M)}
+  WHERE {_in_polygon_sql("f.cx - d.x", "f.cy - d.y")})
+SELECT d.station_id, count(i.station_id) AS n_buildings, coalesce(sum(i.area_m2), 0.0) AS area_m2
+FROM dim d LEFT JOIN inside i ON d.station_id = i.station_id
+WHERE d.x IS NOT NULL AND d.y IS NOT NULL GROUP BY d.station_id"""

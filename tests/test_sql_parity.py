@@ -82,6 +82,12 @@ CASES = {
                                     profiles.STATION_PERIOD_VOLUME_START_SQL),
     "station_period_volume_end": (station_reports.station_period_volume_end,
                                   profiles.STATION_PERIOD_VOLUME_END_SQL),
+    "station_buffers": (station_reports.station_buffers, layers.STATION_BUFFERS_SQL),
+    "building_footprints": (station_reports.building_footprints, layers.BUILDING_FOOTPRINTS_SQL),
+    "layer_extent": (station_reports.layer_extent, layers.LAYER_EXTENT_SQL),
+    "buildings_near_stations": (station_reports.buildings_near_stations, spatial.BUILDINGS_NEAR_STATIONS_SQL),
+    "station_poi_profile_start": (station_reports.station_poi_profile_start, spatial.STATION_POI_PROFILE_START_SQL),
+    "station_poi_profile_end": (station_reports.station_poi_profile_end, spatial.STATION_POI_PROFILE_END_SQL),
     "station_edges": (graph_reports.station_edges, graph.STATION_EDGES_SQL),
     "station_vertices": (graph_reports.station_vertices, graph.STATION_VERTICES_SQL),
     "in_degrees": (graph_reports.in_degrees, graph.IN_DEGREES_SQL),
