@@ -87,16 +87,16 @@ def _propagate_min(labels: DataFrame, links: DataFrame) -> DataFrame:
 
     ``labels`` has ``id, label``; links only join vertices present in labels.
     """
+    total = labels.agg(F.sum("label")).first()[0]
     while True:
         offered = (links.join(labels, links["src"] == labels["id"])
                    .select(links["dst"].alias("id"), labels["label"]))
-        updated = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        updated = _checkpoint(updated)
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") < F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        labels = _checkpoint(labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
+        # Labels only ever decrease, so an unchanged sum means no label changed.
+        updated_total = labels.agg(F.sum("label")).first()[0]
+        if updated_total == total:
             return labels
+        total = updated_total
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
