@@ -1,4 +1,4 @@
-"""Compare a job's result with a DuckDB query over the same Parquet tables.
+"""Compare a job's result with a DuckDB query over the same Parquet tables (test helper).
 
 A data team uses this to keep a second, independent statement of what a
 report returns: the SQL runs on DuckDB over the tables of a data folder,

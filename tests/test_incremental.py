@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dockflow.checking import compare_frames
+from tests.frames import compare_frames
 from dockflow.operators.cleaning import clean_trips
 from dockflow.plans.trip_reports import raw_rentals
 from dockflow.plans.trip_upsert import read_trip_table, upsert_extracts

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from dockflow.checking import compare_with_sql
+from tests.frames import compare_with_sql
 from dockflow.operators import cleaning, demand, fleet, graph, layers, profiles, quality, spatial, stats
 from dockflow.plans import graph_reports, station_reports, trip_reports, trip_upsert
 
