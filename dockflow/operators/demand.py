@@ -245,3 +245,51 @@ SELECT start_station_id, count(*) AS n_trips,
        count(*) FILTER (WHERE end_station_id = start_station_id) AS n_round,
        count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share
 FROM clean_trips GROUP BY start_station_id""")
+
+
+def station_hour_profile(trips: DataFrame) -> DataFrame:
+    """Mean departures, arrivals and net gain per station, day type and hour of day.
+
+    The rebalancing view of demand: for each station, weekday or weekend, and
+    hour, the trips of that hour summed over the history and divided by the
+    number of calendar days of that type between the first and last start
+    day (days without trips count as zeros). Departures use the start side,
+    arrivals the end side.
+    """
+    def day_type(day):
+        return F.when(F.dayofweek(day).isin(1, 7), "weekend").otherwise("weekday")
+
+    moves = trips.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), day_type(F.col("start_day")).alias("day_type"),
+                 F.col("start_hour").alias("hour"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), day_type(F.col("end_day")).alias("day_type"),
+                 F.col("end_hour").alias("hour"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )).alias("m")).select("m.*")
+    totals = moves.groupBy("station_id", "day_type", "hour").agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr"))
+    calendar = (trips.agg(F.min("start_day").alias("lo"), F.max("start_day").alias("hi"))
+                .filter(F.col("lo").isNotNull())
+                .select(F.explode(F.sequence("lo", "hi")).alias("day"))
+                .groupBy(day_type(F.col("day")).alias("day_type")).agg(F.count(F.lit(1)).alias("n_days")))
+    return (totals.join(calendar, "day_type")
+            .select("station_id", "day_type", "hour",
+                    (F.col("dep") / F.col("n_days")).alias("mean_departures"),
+                    (F.col("arr") / F.col("n_days")).alias("mean_arrivals"),
+                    ((F.col("arr") - F.col("dep")) / F.col("n_days")).alias("mean_net")))
+
+
+# DuckDB SQL: mean hourly departures, arrivals and net gain per station and day type.
+STATION_HOUR_PROFILE_SQL = over_clean_trips("""
+, moves AS (
+  SELECT start_station_id AS station_id, CASE WHEN dayofweek(start_day) IN (0, 6) THEN 'weekend' ELSE 'weekday' END
+           AS day_type, start_hour AS hour, 1 AS dep, 0 AS arr FROM clean_trips
+  UNION ALL
+  SELECT end_station_id, CASE WHEN dayofweek(end_day) IN (0, 6) THEN 'weekend' ELSE 'weekday' END, end_hour, 0, 1
+  FROM clean_trips),
+cal AS (
+  SELECT CASE WHEN dayofweek(d) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type, count(*) AS n_days
+  FROM (SELECT unnest(generate_series(min(start_day), max(start_day), INTERVAL 1 DAY)) AS d FROM clean_trips
+        HAVING count(*) > 0)
+  GROUP BY 1)
+SELECT m.station_id, m.day_type, m.hour, sum(dep) / any_value(n_days) AS mean_departures,
+       sum(arr) / any_value(n_days) AS mean_arrivals, (sum(arr) - sum(dep)) / any_value(n_days) AS mean_net
+FROM moves m JOIN cal c ON m.day_type = c.day_type GROUP BY 1, 2, 3""".lstrip())

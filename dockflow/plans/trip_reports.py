@@ -189,3 +189,7 @@ def trip_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None
     from dockflow.plans.trip_upsert import upsert_extracts
 
     return upsert_extracts(spark, raw_rentals(spark, data_dir), table_dir or scratch_dir(spark, "trip_upsert"))
+
+
+def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.station_hour_profile(cleaned(spark, data_dir))

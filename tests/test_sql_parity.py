@@ -39,6 +39,7 @@ CASES = {
     "daily_counts_filled": (trip_reports.daily_counts_filled, demand.DAILY_COUNTS_FILLED_SQL),
     "rolling_7day_counts": (trip_reports.rolling_7day_counts, demand.ROLLING_7DAY_COUNTS_SQL),
     "round_trip_share": (trip_reports.round_trip_share, demand.ROUND_TRIP_SHARE_SQL),
+    "station_hour_profile": (trip_reports.station_hour_profile, demand.STATION_HOUR_PROFILE_SQL),
     "trip_statistics": (trip_reports.trip_statistics, stats.TRIP_STATISTICS_SQL),
     "duration_variance": (trip_reports.duration_variance, stats.DURATION_VARIANCE_SQL),
     "trip_correlations": (trip_reports.trip_correlations, stats.TRIP_CORRELATIONS_SQL),
