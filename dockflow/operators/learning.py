@@ -30,6 +30,37 @@ def _calendar_features(days: DataFrame, origin) -> DataFrame:
     )
 
 
+def _fit_daily_model(frame: DataFrame, reg_param: float):
+    encoder = OneHotEncoder(inputCols=["dow", "moy"], outputCols=["dow_v", "moy_v"], dropLast=True)
+    assembler = VectorAssembler(inputCols=["dow_v", "moy_v", "trend"], outputCol="features")
+    return Pipeline(stages=[
+        encoder, assembler,
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
+    ]).fit(frame.filter(F.col("n_trips").isNotNull()).withColumn("label", F.col("n_trips").cast("double")))
+
+
+def forecast_backtest(trips: DataFrame, holdout_days: int = 56, reg_param: float = 0.1) -> DataFrame:
+    """Held-out accuracy of the daily model: fit without the last ``holdout_days`` days, score them.
+
+    One row: the days scored, the model's mean absolute error, and the error
+    of the naive forecast that repeats the training mean.
+    """
+    history = daily_counts_filled(trips)
+    span = history.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    cutoff = F.date_sub(F.lit(span["hi"]), holdout_days)
+    frame = _calendar_features(history, span["lo"])
+    train = frame.filter(F.col("day") <= cutoff)
+    test = frame.filter(F.col("day") > cutoff)
+    model = _fit_daily_model(train, reg_param)
+    mean = train.agg(F.avg("n_trips")).first()[0]
+    scored = model.transform(test)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg(F.abs(F.col("prediction") - F.col("n_trips"))).alias("mae_model"),
+        F.avg(F.abs(F.lit(mean) - F.col("n_trips"))).alias("mae_naive_mean"),
+    )
+
+
 def daily_demand_forecast(trips: DataFrame, horizon_days: int = 28, reg_param: float = 0.1) -> DataFrame:
     """Fit daily trip counts on weekday, month and a linear trend; forecast the next days.
 
@@ -45,13 +76,7 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 28, reg_param: f
               .select(F.explode(F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon_days))).alias("day"))
               .select("day", F.lit(None).cast("long").alias("n_trips")))
     frame = _calendar_features(history.unionByName(future), span["lo"])
-    encoder = OneHotEncoder(inputCols=["dow", "moy"], outputCols=["dow_v", "moy_v"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["dow_v", "moy_v", "trend"], outputCol="features")
-    model = Pipeline(stages=[
-        encoder, assembler,
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
-    ]).fit(frame.filter(F.col("n_trips").isNotNull()).withColumn("label", F.col("n_trips").cast("double")))
-    scored = model.transform(frame)
+    scored = _fit_daily_model(frame, reg_param).transform(frame)
     return scored.select("day", "n_trips", F.col("prediction").alias("predicted"),
                          F.col("n_trips").isNull().alias("is_forecast")).orderBy("day")
 

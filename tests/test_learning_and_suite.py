@@ -33,3 +33,36 @@ def test_report_suite_writes_sixteen_reports(spark, small):
     got = {r.report: r.n_rows for r in report_suite.report_suite(spark, small, out).collect()}
     assert len(got) == 16
     assert got["top_links"] == 30 and got["time_of_day_frequency_start"] == 5
+
+
+def test_forecast_beats_the_mean_on_held_out_days(spark, data_root):
+    trips = cleaned(spark, f"{data_root}/sf0.01")
+    got = learning.forecast_backtest(trips, holdout_days=56).first()
+    assert got.n_days == 56
+    assert got.mae_model < got.mae_naive_mean
+
+
+def test_clusters_separate_better_than_one_group(spark, small):
+    import numpy as np
+
+    trips = cleaned(spark, small)
+    got = learning.station_profile_clusters(trips, station_reports.near_pairs(spark, small), k=3).toPandas()
+    shares = got[[c for c in got.columns if c.startswith(("part_", "day_", "poi_"))]].to_numpy()
+    scaled = (shares - shares.mean(axis=0)) / np.where(shares.std(axis=0) > 0, shares.std(axis=0), 1)
+    total = ((scaled - scaled.mean(axis=0)) ** 2).sum()
+    within = sum(((scaled[got.cluster == c] - scaled[got.cluster == c].mean(axis=0)) ** 2).sum()
+                 for c in got.cluster.unique())
+    assert within < total
+
+
+def test_approximate_bike_counts_are_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from dockflow.operators import fleet
+
+    trips = cleaned(spark, f"{data_root}/sf0.01")
+    approx = fleet.approx_distinct_bikes_per_month(trips)
+    exact = trips.groupBy(F.year("start_day").alias("year"), F.month("start_day").alias("month")).agg(
+        F.count_distinct("bike_id").alias("exact"))
+    for row in approx.join(exact, ["year", "month"]).collect():
+        assert abs(row.approx_bikes - row.exact) <= 0.05 * row.exact
