@@ -80,17 +80,18 @@ def read_rentals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RENTALS_SCHEMA).parquet(path)
 
 
-def spread_input(df: DataFrame, columns: list[str], min_partitions: int | None = None) -> DataFrame:
+def spread_input(df: DataFrame, columns: list[str], max_partitions: int = 64) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A large input arrives as many files and row groups and is already read
-    in parallel; a single small file would otherwise be cleaned and
-    pre-aggregated by one task. Only in that case the rows are hashed on
-    ``columns`` over ``min_partitions`` (default: the default parallelism);
-    hashing several columns spreads even a repeated key, and unlike a
-    round-robin split it needs no sort to stay deterministic on retries.
+    in parallel; a single small file would otherwise be processed by one
+    task. Only in that case the rows are hashed on ``columns`` over the
+    default parallelism, capped at ``max_partitions`` because such an input
+    is small; hashing several columns spreads even a repeated key, and
+    unlike a round-robin split it needs no sort to stay deterministic on
+    retries.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *columns)
     return df
