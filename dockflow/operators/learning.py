@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from dockflow.functions.calendar import DAY_PART_LABELS
 from dockflow.functions.categories import CATEGORY_LABELS
 from dockflow.operators.demand import daily_counts_filled
+from dockflow.session import checkpoint_root
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table that a model reads several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -45,7 +52,7 @@ def forecast_backtest(trips: DataFrame, holdout_days: int = 56, reg_param: float
     One row: the days scored, the model's mean absolute error, and the error
     of the naive forecast that repeats the training mean.
     """
-    history = daily_counts_filled(trips)
+    history = _stored(daily_counts_filled(trips))
     span = history.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     cutoff = F.date_sub(F.lit(span["hi"]), holdout_days)
     frame = _calendar_features(history, span["lo"])
@@ -67,7 +74,7 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 28, reg_param: f
     Returns one row per day of the history and of the ``horizon_days`` after
     it: ``n_trips`` (NULL for future days), ``predicted`` and ``is_forecast``.
     """
-    history = daily_counts_filled(trips)
+    history = _stored(daily_counts_filled(trips))
     span = history.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     schema = "day date, n_trips bigint, predicted double, is_forecast boolean"
     if span is None or span["lo"] is None:
@@ -82,26 +89,29 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 28, reg_param: f
 
 
 def station_profile_features(trips: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per origin station: shares of its departures by day-part and weekday, and its nearby POI mix."""
-    parts = (trips.groupBy("start_station_id").pivot("start_time_of_day", DAY_PART_LABELS).count().na.fill(0))
-    days = (trips.groupBy("start_station_id").pivot("start_day_of_week", WEEKDAYS).count().na.fill(0))
-    volume = trips.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n_trips"))
-    mix = pairs.groupBy("station_id").pivot("building_category", CATEGORY_LABELS).count().na.fill(0)
-    mix = mix.withColumn("n_pois", sum(F.col(f"`{c}`") for c in CATEGORY_LABELS))
-    joined = (volume.join(parts, "start_station_id").join(days, "start_station_id")
-              .join(mix, volume["start_station_id"].cast("long") == mix["station_id"], "left")
-              .drop("station_id").na.fill(0))
-    shares = [(F.col(f"`{p}`") / F.col("n_trips")).alias(f"part_{p}") for p in DAY_PART_LABELS]
-    shares += [(F.col(d) / F.col("n_trips")).alias(f"day_{d.lower()}") for d in WEEKDAYS]
-    shares += [F.when(F.col("n_pois") > 0, F.col(f"`{c}`") / F.col("n_pois")).otherwise(0.0)
-               .alias("poi_" + c.replace(" ", "_").lower()) for c in CATEGORY_LABELS]
-    return joined.select(F.col("start_station_id").alias("station_id"), "n_trips", F.col("n_pois").cast("long"),
+    """Per origin station: shares of its departures by day-part and weekday, and its nearby POI mix.
+
+    The trip side is one aggregation (conditional counts), so the trips are
+    scanned once; the POI side aggregates the station-POI pairs.
+    """
+    counts = [F.count(F.lit(1)).alias("n_trips")]
+    counts += [F.count_if(F.col("start_time_of_day") == p).alias(f"part_{p}") for p in DAY_PART_LABELS]
+    counts += [F.count_if(F.col("start_day_of_week") == d).alias(f"day_{d.lower()}") for d in WEEKDAYS]
+    demand = trips.groupBy(F.col("start_station_id").alias("station_id")).agg(*counts)
+    poi_names = ["poi_" + c.replace(" ", "_").lower() for c in CATEGORY_LABELS]
+    mix = pairs.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_pois"),
+        *[F.count_if(F.col("building_category") == c).alias(n) for c, n in zip(CATEGORY_LABELS, poi_names)])
+    joined = demand.join(mix, demand["station_id"].cast("long") == mix["station_id"], "left").drop(mix["station_id"])
+    shares = [(F.col(c) / F.col("n_trips")).alias(c) for c in demand.columns if c.startswith(("part_", "day_"))]
+    shares += [F.coalesce(F.col(n) / F.col("n_pois"), F.lit(0.0)).alias(n) for n in poi_names]
+    return joined.select("station_id", "n_trips", F.coalesce("n_pois", F.lit(0)).cast("long").alias("n_pois"),
                          *shares)
 
 
 def station_profile_clusters(trips: DataFrame, pairs: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster origin stations by demand profile and POI mix with k-means on standardised shares."""
-    features = station_profile_features(trips, pairs)
+    features = _stored(station_profile_features(trips, pairs))
     share_cols = [c for c in features.columns if c.startswith(("part_", "day_", "poi_"))]
     n = features.count()
     if n == 0:

@@ -228,8 +228,7 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from dockflow.operators import learning
 
-    trips = materialise(cleaned(spark, data_dir))
-    return learning.station_profile_clusters(trips, near_pairs(spark, data_dir))
+    return learning.station_profile_clusters(cleaned(spark, data_dir), near_pairs(spark, data_dir))
 
 
 def station_poi_profile_start(spark: SparkSession, data_dir: str) -> DataFrame:
