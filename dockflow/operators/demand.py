@@ -130,26 +130,29 @@ def weekday_hour_counts(trips: DataFrame) -> DataFrame:
 
 
 def daily_counts_filled(trips: DataFrame) -> DataFrame:
-    """Trips per day for every date between the first and last, zeros filled."""
-    counts = trips.groupBy(F.col("start_day").alias("day")).agg(F.count(F.lit(1)).alias("n_trips"))
-    span = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return (days.join(counts, "day", "left")
-            .select("day", F.coalesce("n_trips", F.lit(0)).alias("n_trips")).orderBy("day"))
+    """Trips per day for every date between the first and last, zeros filled.
+
+    Each day with trips is followed by the empty days up to the next day
+    with trips, found with ``lead`` over the per-day counts; the window runs
+    over one row per calendar day, and the trips are aggregated once.
+    """
+    counts = trips.groupBy(F.col("start_day").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    following = F.lead("day").over(Window.orderBy("day"))
+    gaps = counts.withColumn("last", F.coalesce(F.date_sub(following, 1), F.col("day")))
+    return (gaps.select(F.posexplode(F.sequence("day", "last")).alias("k", "day"), F.col("n"))
+            .select("day", F.when(F.col("k") == 0, F.col("n")).otherwise(F.lit(0)).cast("long").alias("n_trips"))
+            .orderBy("day"))
 
 
 def rolling_7day_counts(trips: DataFrame) -> DataFrame:
     """Daily trips with the mean over the trailing seven days of the series.
 
-    Each day contributes to itself and the six following days through an
-    explode and a group-by, so no single-partition window is needed.
+    The series has one row per calendar day, so the ordered window over it
+    is bounded by the length of the calendar, not by the number of trips.
     """
-    filled = daily_counts_filled(trips)
-    spread = filled.select(F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day"),
-                           F.col("n_trips").alias("n"))
-    windowed = spread.groupBy("day").agg(F.avg("n").alias("avg_7d"))
-    # The inner join keeps only days of the series; days past its end drop out.
-    return filled.join(windowed, "day").select("day", "n_trips", "avg_7d").orderBy("day")
+    trailing = Window.orderBy("day").rowsBetween(-6, 0)
+    return (daily_counts_filled(trips).withColumn("avg_7d", F.avg("n_trips").over(trailing))
+            .select("day", "n_trips", "avg_7d").orderBy("day"))
 
 
 def round_trip_share(trips: DataFrame) -> DataFrame:

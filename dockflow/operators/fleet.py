@@ -34,17 +34,22 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def bike_usage(trips: DataFrame) -> DataFrame:
-    """Per bike over distinct trip rows: trips, hours, stations visited, first and last start."""
-    distinct_rows = distinct_trips(trips)
-    per_bike = (distinct_rows.groupBy("bike_id")
-                .agg(F.count(F.lit(1)).alias("n_trips"),
-                     F.sum(F.col("duration") / 3600).alias("hours"),
-                     F.min("start_rental_date_time").alias("first_start"),
-                     F.max("start_rental_date_time").alias("last_start")))
-    stations = (distinct_rows.select("bike_id", F.explode(F.array("start_station_id", "end_station_id")).alias("s"))
-                .groupBy("bike_id").agg(F.count_distinct("s").alias("n_stations")))
-    return (per_bike.join(stations, "bike_id")
-            .select("bike_id", "n_trips", "hours", "n_stations", "first_start", "last_start"))
+    """Per bike over distinct trip rows: trips, hours, stations visited, first and last start.
+
+    Each distinct trip is exploded into its start and end station, and one
+    aggregation per bike counts the start records as trips and the distinct
+    stations over both.
+    """
+    ends = distinct_trips(trips).select(
+        "bike_id", "duration", "start_rental_date_time",
+        F.posexplode(F.array("start_station_id", "end_station_id")).alias("end", "station_id"))
+    first = F.col("end") == 0
+    return (ends.groupBy("bike_id")
+            .agg(F.count_if(first).alias("n_trips"),
+                 F.sum(F.when(first, F.col("duration") / 3600)).alias("hours"),
+                 F.count_distinct("station_id").alias("n_stations"),
+                 F.min("start_rental_date_time").alias("first_start"),
+                 F.max("start_rental_date_time").alias("last_start")))
 
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
