@@ -173,6 +173,32 @@ def link_distance_speed(trips: DataFrame, dimension: DataFrame) -> DataFrame:
             .select("start_station_id", "end_station_id", "distance_m", "n_trips", "median_speed_kmh"))
 
 
+
+def trip_speed_outliers(trips: DataFrame, dimension: DataFrame, max_kmh: float = 30.0) -> DataFrame:
+    """Trips between listed stations that would need an implausible speed.
+
+    The straight-line length of each link is computed once per distinct
+    (start, end) pair and joined back to the trips on the link; adaptive
+    execution broadcasts the link table when its runtime size is small and
+    splits hot links otherwise. A trip is an outlier when its link has a
+    positive length and either its duration is zero or negative, or the
+    straight-line speed exceeds ``max_kmh``.
+    """
+    located = dimension.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    start = located.select(F.col("station_id").alias("start_station_id"), F.col("x").alias("x1"), F.col("y").alias("y1"))
+    end = located.select(F.col("station_id").alias("end_station_id"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    links = (trips.select("start_station_id", "end_station_id").distinct()
+             .join(start, "start_station_id").join(end, "end_station_id")
+             .select("start_station_id", "end_station_id",
+                     planar_distance(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("distance_m"))
+             .filter(F.col("distance_m") > 0))
+    speed = F.when(F.col("duration") > 0, F.col("distance_m") / F.col("duration") * 3.6)
+    return (trips.join(links, ["start_station_id", "end_station_id"])
+            .withColumn("speed_kmh", speed)
+            .filter((F.col("duration") <= 0) | (F.col("speed_kmh") > max_kmh))
+            .select("rental_id", "bike_id", "start_station_id", "end_station_id", "start_rental_date_time",
+                    "duration", "distance_m", "speed_kmh"))
+
 # DuckDB SQL stating the spatial results by brute force over all pairs, over
 # views named after the tables; only for checking the grid joins on small data.
 _DIMENSION_SQL = f"""
@@ -281,3 +307,12 @@ inside AS (
 SELECT d.station_id, count(i.station_id) AS n_buildings, coalesce(sum(i.area_m2), 0.0) AS area_m2
 FROM dim d LEFT JOIN inside i ON d.station_id = i.station_id
 WHERE d.x IS NOT NULL AND d.y IS NOT NULL GROUP BY d.station_id"""
+
+TRIP_SPEED_OUTLIERS_SQL = over_clean_trips(f"""
+, dim AS ({_DIMENSION_SQL}),
+t AS (SELECT c.*, sqrt((b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y)) AS distance_m
+      FROM clean_trips c JOIN dim a ON c.start_station_id = a.station_id JOIN dim b ON c.end_station_id = b.station_id
+      WHERE a.x IS NOT NULL AND a.y IS NOT NULL AND b.x IS NOT NULL AND b.y IS NOT NULL)
+SELECT rental_id, bike_id, start_station_id, end_station_id, start_rental_date_time, duration, distance_m,
+       CASE WHEN duration > 0 THEN distance_m / duration * 3.6 END AS speed_kmh
+FROM t WHERE distance_m > 0 AND (duration <= 0 OR distance_m / duration * 3.6 > 30.0)""".lstrip())

@@ -237,3 +237,7 @@ def station_poi_profile_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_poi_profile_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.station_poi_profile(near_pairs(spark, data_dir), cleaned(spark, data_dir), "end")
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.trip_speed_outliers(cleaned(spark, data_dir), load_station_dimension(spark, data_dir))

@@ -68,6 +68,7 @@ CASES = {
     "station_poi_volume": (station_reports.station_poi_volume, spatial.STATION_POI_VOLUME_SQL),
     "nearest_rail_station": (station_reports.nearest_rail_station, spatial.NEAREST_RAIL_STATION_SQL),
     "link_distance_speed": (station_reports.link_distance_speed, spatial.LINK_DISTANCE_SPEED_SQL),
+    "trip_speed_outliers": (station_reports.trip_speed_outliers, spatial.TRIP_SPEED_OUTLIERS_SQL),
     "unknown_station_ids": (station_reports.unknown_station_ids, quality.UNKNOWN_STATION_IDS_SQL),
     "stations_without_trips": (station_reports.stations_without_trips, spatial.STATIONS_WITHOUT_TRIPS_SQL),
     "station_name_history": (station_reports.station_name_history, quality.STATION_NAME_HISTORY_SQL),
