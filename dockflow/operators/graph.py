@@ -230,14 +230,14 @@ def hop_distances(edges: DataFrame, source) -> DataFrame:
     return vertices.join(reached, "id", "left").select("id", F.col("hops").cast("int"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, max_iter: int = 2000) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v)/W(u) + dangling/N)``.
     Power iteration, one checkpointed rank table per round. It stops when the
-    largest change is small enough that every rank is within ``rel_tol``
-    (relative) of the fixed point: the remaining error is at most
-    ``change * d / (1 - d)`` and no rank is below ``(1 - d) / N``.
+    total (L1) change of a round is small enough that every rank is within
+    ``rel_tol`` (relative) of the fixed point: the L1 error after a round is
+    at most ``change * d / (1 - d)``, and no rank is below ``(1 - d) / N``.
     """
     vertices = _checkpoint(station_vertices(edges))
     n = vertices.count()
@@ -258,7 +258,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, max
             .select("id", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
                     .alias("rank")))
         delta = (updated.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         ranks = updated
         if delta is None or delta < tol:
             break
