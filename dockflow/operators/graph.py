@@ -239,30 +239,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, max
     ``rel_tol`` (relative) of the fixed point: the L1 error after a round is
     at most ``change * d / (1 - d)``, and no rank is below ``(1 - d) / N``.
     """
-    vertices = _checkpoint(station_vertices(edges))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+    vertices = _checkpoint(
+        station_vertices(edges).join(totals.select(F.col("src").alias("id"), F.lit(False).alias("has_out")),
+                                     "id", "left")
+        .select("id", F.col("has_out").isNull().alias("dangling")))
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(0.0).alias("rank"))
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     transitions = _checkpoint(edges.join(totals, "src")
                               .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")))
-    has_out = _checkpoint(totals.select(F.col("src").alias("id")))
     tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
-    ranks = _checkpoint(vertices.select("id", F.lit(1.0 / n).alias("rank")))
+    ranks = _checkpoint(vertices.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = ranks.join(has_out, "id", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = (transitions.join(ranks, transitions["src"] == ranks["id"])
                 .groupBy(transitions["dst"].alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         updated = _checkpoint(
             vertices.join(flow, "id", "left")
-            .select("id", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
+            .select("id", "dangling",
+                    ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
                     .alias("rank")))
-        delta = (updated.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        # One pass gives the round's L1 change and the dangling mass the next round spreads.
+        delta, dangling = (updated.join(ranks.select("id", F.col("rank").alias("old")), "id")
+                           .agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)))
+                           .first())
         ranks = updated
         if delta is None or delta < tol:
             break
-    return ranks
+    return ranks.select("id", "rank")
 
 
 # DuckDB SQL for the graph results, over a view named ``rentals``; the
