@@ -35,8 +35,3 @@ def to_timestamp_ntz(c: Column) -> Column:
     dates and clock values.
     """
     return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
-
-
-def is_unusable_double(c: Column) -> Column:
-    """True when a cast double is missing or NaN."""
-    return c.isNull() | F.isnan(c)
