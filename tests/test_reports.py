@@ -116,3 +116,31 @@ def test_fit_recovers_a_line(spark):
     got = stats.duration_hour_fit(clean_trips(raw_lines(spark, rows))).first()
     assert got.n == 6 and math.isclose(got.slope, 2.0) and math.isclose(got.intercept, 10.0)
     assert math.isclose(got.r2, 1.0)
+
+
+def test_trip_view_serves_sql(spark, small):
+    from dockflow.sources.tables import register_trips_view
+
+    trips = register_trips_view(cleaned(spark, small), "trips_under_test")
+    got = spark.sql("SELECT count(*) AS n FROM trips_under_test WHERE duration_hour >= 0").first().n
+    assert got == trips.filter(F.col("duration_hour") >= 0).count()
+
+
+def test_generic_audits_on_raw_lines(spark, odd):
+    from dockflow.operators.layers import column_uniqueness, distinct_values, null_columns
+    from dockflow.plans.trip_reports import raw_rentals
+
+    raw = raw_rentals(spark, odd)
+    missing = {r.column_name: r.n_missing for r in null_columns(raw, ["bike_id", "source_file"]).collect()}
+    assert "source_file" not in missing and missing["bike_id"] == raw.filter(F.col("bike_id").isNull()).count()
+    unique = {r.column_name: r for r in column_uniqueness(raw, ["rental_id"]).collect()}
+    assert not unique["rental_id"].is_unique
+    assert distinct_values(raw, "source_file").agg(F.sum("n_rows")).first()[0] == raw.count()
+
+
+def test_points_keep_longitude_first(spark):
+    from dockflow.functions.geo import make_point
+
+    got = spark.createDataFrame([(-0.12, 51.5)], "lon double, lat double").select(
+        make_point(F.col("lon"), F.col("lat")).alias("p")).first().p
+    assert (got.x, got.y) == (-0.12, 51.5)
