@@ -24,7 +24,10 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> str:
     reports keep one file per partition.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Names may keep meaningful outer blanks (tabs, non-breaking spaces); the CSV writer would trim them.
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
