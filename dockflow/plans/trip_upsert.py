@@ -10,6 +10,9 @@ job that stops half-way leaves an unlisted version that the next run simply
 overwrites. Extracts already in the log are skipped, so rerunning a loaded
 extract changes nothing.
 
+One job commits at a time (a single writer per table), as for any
+copy-on-write table without a transaction log.
+
 The kept version of a rental is the largest of (source_file, start time,
 end time, duration, bike id, start id, end id, start name, end name). That
 choice is a maximum, so merging extracts one at a time or all at once gives
