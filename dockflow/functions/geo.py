@@ -1,7 +1,7 @@
 """Spatial column expressions: British National Grid projection, buffers, WKT.
 
-Everything here is a built-in Spark expression, so projection and
-containment tests run inside whole-stage code generation on the executors.
+Everything here is a built-in Spark expression evaluated on the executors;
+nothing is computed in Python.
 
 The projection follows the Ordnance Survey's published guide to coordinate
 systems in Great Britain: WGS84 degrees to Cartesian coordinates, a
@@ -37,100 +37,101 @@ BUFFER_QUAD_SEGS = 5
 # Slack that lets points on a buffer edge count as inside despite rounding.
 EDGE_SLACK_M = 1e-9
 
-_PREFIX = "__bng_"
+def _stage(chain: Column, fields: list[str], step) -> tuple[Column, list[str]]:
+    """Bind one stage of named values; earlier values are carried along.
 
+    Each stage is a ``transform`` over a one-element array, so its inputs are
+    a lambda variable: a value used several times is computed once, and the
+    whole chain stays a linear expression however the optimizer moves it.
+    """
+    added = list(step(F.col("probe")).keys())
+    kept = [f for f in fields if f not in added]
 
-def _c(name: str) -> Column:
-    return F.col(_PREFIX + name)
+    def bind(p: Column) -> Column:
+        values = step(p)
+        return F.struct(*[p[f].alias(f) for f in kept], *[values[k].alias(k) for k in added])
 
+    return F.transform(chain, bind), kept + added
 
-def with_bng(df: DataFrame, lon: str = "longitude", lat: str = "latitude",
-             x: str = "x", y: str = "y") -> DataFrame:
-    """Add National Grid easting ``x`` and northing ``y`` (metres) of WGS84 degrees.
 
-    Height is taken as 0. NULL degrees give NULL metres. The computation is
-    staged through named intermediate columns so each trigonometric term is
-    evaluated once per row.
-    """
+def bng_point(lon: Column, lat: Column) -> Column:
+    """National Grid ``struct(x, y)`` in metres of WGS84 degrees at height 0; NULL degrees give NULL fields."""
     e2w = 1 - (WGS84_B ** 2) / (WGS84_A ** 2)
     e2a = 1 - (AIRY_B ** 2) / (AIRY_A ** 2)
     ep2a = (AIRY_A ** 2 - AIRY_B ** 2) / (AIRY_B ** 2)
     tx, ty, tz = HELMERT_T
     s = HELMERT_S_PPM * 1e-6
     rx, ry, rz = (math.radians(r / 3600.0) for r in HELMERT_R_SEC)
+    a, b = AIRY_A, AIRY_B
+    n = (a - b) / (a + b)
+    phi0, lam0 = math.radians(GRID_LAT0), math.radians(GRID_LON0)
 
+    chain = F.array(F.struct(lon.alias("lon"), lat.alias("lat")))
+    fields = ["lon", "lat"]
     # 1. Degrees to Cartesian on WGS84.
-    step = df.withColumns({
-        _PREFIX + "phi": F.radians(F.col(lat)),
-        _PREFIX + "lam": F.radians(F.col(lon)),
-    })
-    step = step.withColumns({
-        _PREFIX + "nu": F.lit(WGS84_A) / F.sqrt(1 - e2w * F.pow(F.sin(_c("phi")), 2)),
-    })
-    step = step.withColumns({
-        _PREFIX + "cx": _c("nu") * F.cos(_c("phi")) * F.cos(_c("lam")),
-        _PREFIX + "cy": _c("nu") * F.cos(_c("phi")) * F.sin(_c("lam")),
-        _PREFIX + "cz": (1 - e2w) * _c("nu") * F.sin(_c("phi")),
-    })
+    chain, fields = _stage(chain, fields, lambda p: {"phi": F.radians(p["lat"]), "lam": F.radians(p["lon"])})
+    chain, fields = _stage(chain, fields, lambda p: {
+        "nu": F.lit(WGS84_A) / F.sqrt(1 - e2w * F.pow(F.sin(p["phi"]), 2))})
+    chain, fields = _stage(chain, fields, lambda p: {
+        "cx": p["nu"] * F.cos(p["phi"]) * F.cos(p["lam"]),
+        "cy": p["nu"] * F.cos(p["phi"]) * F.sin(p["lam"]),
+        "cz": (1 - e2w) * p["nu"] * F.sin(p["phi"])})
     # 2. Helmert shift to OSGB36 (position-vector rotation convention).
-    step = step.withColumns({
-        _PREFIX + "hx": tx + (1 + s) * _c("cx") - rz * _c("cy") + ry * _c("cz"),
-        _PREFIX + "hy": ty + rz * _c("cx") + (1 + s) * _c("cy") - rx * _c("cz"),
-        _PREFIX + "hz": tz - ry * _c("cx") + rx * _c("cy") + (1 + s) * _c("cz"),
-    })
+    chain, fields = _stage(chain, fields, lambda p: {
+        "hx": tx + (1 + s) * p["cx"] - rz * p["cy"] + ry * p["cz"],
+        "hy": ty + rz * p["cx"] + (1 + s) * p["cy"] - rx * p["cz"],
+        "hz": tz - ry * p["cx"] + rx * p["cy"] + (1 + s) * p["cz"]})
     # 3. Cartesian to latitude and longitude on Airy 1830 (Bowring).
-    step = step.withColumns({
-        _PREFIX + "p": F.sqrt(_c("hx") * _c("hx") + _c("hy") * _c("hy")),
-    })
-    step = step.withColumns({
-        _PREFIX + "th": F.atan2(_c("hz") * AIRY_A, _c("p") * AIRY_B),
-    })
-    step = step.withColumns({
-        _PREFIX + "phi2": F.atan2(_c("hz") + ep2a * AIRY_B * F.pow(F.sin(_c("th")), 3),
-                                  _c("p") - e2a * AIRY_A * F.pow(F.cos(_c("th")), 3)),
-        _PREFIX + "lam2": F.atan2(_c("hy"), _c("hx")),
-    })
+    chain, fields = _stage(chain, fields, lambda p: {"p": F.sqrt(p["hx"] * p["hx"] + p["hy"] * p["hy"])})
+    chain, fields = _stage(chain, fields, lambda p: {"th": F.atan2(p["hz"] * AIRY_A, p["p"] * AIRY_B)})
+    chain, fields = _stage(chain, fields, lambda p: {
+        "phi2": F.atan2(p["hz"] + ep2a * AIRY_B * F.pow(F.sin(p["th"]), 3),
+                        p["p"] - e2a * AIRY_A * F.pow(F.cos(p["th"]), 3)),
+        "lam2": F.atan2(p["hy"], p["hx"])})
     # 4. Transverse Mercator on Airy 1830.
-    a, b = AIRY_A, AIRY_B
-    n = (a - b) / (a + b)
-    phi0, lam0 = math.radians(GRID_LAT0), math.radians(GRID_LON0)
-    step = step.withColumns({
-        _PREFIX + "sp": F.sin(_c("phi2")),
-        _PREFIX + "cp": F.cos(_c("phi2")),
-        _PREFIX + "tp": F.tan(_c("phi2")),
-        _PREFIX + "dl": _c("lam2") - lam0,
-        _PREFIX + "dp": _c("phi2") - phi0,
-        _PREFIX + "sp0": _c("phi2") + phi0,
-    })
-    step = step.withColumns({
-        _PREFIX + "nuA": a * GRID_F0 / F.sqrt(1 - e2a * _c("sp") * _c("sp")),
-        _PREFIX + "rho": a * GRID_F0 * (1 - e2a) / F.pow(1 - e2a * _c("sp") * _c("sp"), 1.5),
-        _PREFIX + "m": b * GRID_F0 * (
-            (1 + n + 1.25 * n ** 2 + 1.25 * n ** 3) * _c("dp")
-            - (3 * n + 3 * n ** 2 + 21.0 / 8 * n ** 3) * F.sin(_c("dp")) * F.cos(_c("sp0"))
-            + (15.0 / 8 * n ** 2 + 15.0 / 8 * n ** 3) * F.sin(2 * _c("dp")) * F.cos(2 * _c("sp0"))
-            - 35.0 / 24 * n ** 3 * F.sin(3 * _c("dp")) * F.cos(3 * _c("sp0"))
-        ),
-    })
-    step = step.withColumns({
-        _PREFIX + "eta2": _c("nuA") / _c("rho") - 1,
-        _PREFIX + "t2": _c("tp") * _c("tp"),
-    })
-    nu, sp, cp, t2, eta2, dl = _c("nuA"), _c("sp"), _c("cp"), _c("t2"), _c("eta2"), _c("dl")
-    step = step.withColumns({
-        _PREFIX + "I": _c("m") + GRID_N0,
-        _PREFIX + "II": nu / 2 * sp * cp,
-        _PREFIX + "III": nu / 24 * sp * F.pow(cp, 3) * (5 - t2 + 9 * eta2),
-        _PREFIX + "IIIA": nu / 720 * sp * F.pow(cp, 5) * (61 - 58 * t2 + t2 * t2),
-        _PREFIX + "IV": nu * cp,
-        _PREFIX + "V": nu / 6 * F.pow(cp, 3) * (nu / _c("rho") - t2),
-        _PREFIX + "VI": nu / 120 * F.pow(cp, 5) * (5 - 18 * t2 + t2 * t2 + 14 * eta2 - 58 * t2 * eta2),
-    })
-    step = step.withColumns({
-        x: GRID_E0 + _c("IV") * dl + _c("V") * F.pow(dl, 3) + _c("VI") * F.pow(dl, 5),
-        y: _c("I") + _c("II") * F.pow(dl, 2) + _c("III") * F.pow(dl, 4) + _c("IIIA") * F.pow(dl, 6),
-    })
-    return step.drop(*[c for c in step.columns if c.startswith(_PREFIX)])
+    chain, fields = _stage(chain, fields, lambda p: {
+        "sp": F.sin(p["phi2"]), "cp": F.cos(p["phi2"]), "tp": F.tan(p["phi2"]),
+        "dl": p["lam2"] - lam0, "dp": p["phi2"] - phi0, "sp0": p["phi2"] + phi0})
+    chain, fields = _stage(chain, fields, lambda p: {
+        "nuA": a * GRID_F0 / F.sqrt(1 - e2a * p["sp"] * p["sp"]),
+        "rho": a * GRID_F0 * (1 - e2a) / F.pow(1 - e2a * p["sp"] * p["sp"], 1.5),
+        "m": b * GRID_F0 * (
+            (1 + n + 1.25 * n ** 2 + 1.25 * n ** 3) * p["dp"]
+            - (3 * n + 3 * n ** 2 + 21.0 / 8 * n ** 3) * F.sin(p["dp"]) * F.cos(p["sp0"])
+            + (15.0 / 8 * n ** 2 + 15.0 / 8 * n ** 3) * F.sin(2 * p["dp"]) * F.cos(2 * p["sp0"])
+            - 35.0 / 24 * n ** 3 * F.sin(3 * p["dp"]) * F.cos(3 * p["sp0"]))})
+    chain, fields = _stage(chain, fields, lambda p: {"eta2": p["nuA"] / p["rho"] - 1, "t2": p["tp"] * p["tp"]})
+
+    def terms(p: Column) -> dict:
+        nu, sp, cp, t2, eta2 = p["nuA"], p["sp"], p["cp"], p["t2"], p["eta2"]
+        return {
+            "I": p["m"] + GRID_N0,
+            "II": nu / 2 * sp * cp,
+            "III": nu / 24 * sp * F.pow(cp, 3) * (5 - t2 + 9 * eta2),
+            "IIIA": nu / 720 * sp * F.pow(cp, 5) * (61 - 58 * t2 + t2 * t2),
+            "IV": nu * cp,
+            "V": nu / 6 * F.pow(cp, 3) * (nu / p["rho"] - t2),
+            "VI": nu / 120 * F.pow(cp, 5) * (5 - 18 * t2 + t2 * t2 + 14 * eta2 - 58 * t2 * eta2),
+        }
+
+    chain, fields = _stage(chain, fields, terms)
+    point = F.transform(chain, lambda p: F.struct(
+        (GRID_E0 + p["IV"] * p["dl"] + p["V"] * F.pow(p["dl"], 3) + p["VI"] * F.pow(p["dl"], 5)).alias("x"),
+        (p["I"] + p["II"] * F.pow(p["dl"], 2) + p["III"] * F.pow(p["dl"], 4)
+         + p["IIIA"] * F.pow(p["dl"], 6)).alias("y")))
+    return point[0]
+
+
+def with_bng(df: DataFrame, lon: str = "longitude", lat: str = "latitude",
+             x: str = "x", y: str = "y") -> DataFrame:
+    """Add National Grid easting ``x`` and northing ``y`` (metres) of WGS84 degrees.
+
+    Height is taken as 0. NULL degrees give NULL metres. See :func:`bng_point`
+    for why the formula is a chain of bound stages.
+    """
+    tmp = "__bng_point"
+    return (df.withColumn(tmp, bng_point(F.col(lon), F.col(lat)))
+            .withColumns({x: F.col(tmp)["x"], y: F.col(tmp)["y"]}).drop(tmp))
 
 
 def make_point(lon: Column, lat: Column) -> Column:

@@ -1,9 +1,8 @@
 """Jobs over the station file, the map layers and their joins with the trips.
 
-The projected layers are materialised before any spatial join: the
-projection is a long chain of trigonometric expressions, and joining on
-columns that are already stored keeps that chain out of the join's filters
-and inside one simple scan.
+The projected layers are stored once per job and the spatial joins read
+the stored columns, so the projection runs once per point rather than once
+per candidate pair or pushed-down filter.
 """
 
 from __future__ import annotations
