@@ -203,10 +203,14 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("count", F.lit(0).cast("long")).alias("count")))
 
 
-def busiest_origin(trips: DataFrame):
-    """The start station id with the most trips, ties to the smallest id; None without trips."""
-    row = (trips.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), "start_station_id").select("start_station_id").first())
+def busiest_origin(edges: DataFrame):
+    """The station with the most departing trips (its total outgoing weight), ties to the smallest id.
+
+    Read from the edge table, whose weights are trip counts, so no pass over
+    the trips is needed; None for an empty graph.
+    """
+    row = (edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("n"))
+           .orderBy(F.desc("n"), "id").select("id").first())
     return None if row is None else row[0]
 
 

@@ -70,9 +70,8 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = cleaned(spark, data_dir)
     edges = edges_of(spark, data_dir)
-    hub = graph.busiest_origin(trips)
+    hub = graph.busiest_origin(edges)
     if hub is None:
         return graph.station_vertices(edges).selectExpr("id", "CAST(NULL AS INT) AS hops")
     return graph.hop_distances(edges, hub)
