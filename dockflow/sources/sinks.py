@@ -21,7 +21,9 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a report as CSV with a header.
 
     ``single_file`` gathers a small, ordered report into one file; large
-    reports keep one file per partition.
+    reports keep one file per partition. It is meant for results that end in
+    a sort or a top-k: the merge then happens above the sort, keeps the
+    order, and leaves the aggregation below it fully parallel.
     """
     out = df.coalesce(1) if single_file else df
     # Names may keep meaningful outer blanks (tabs, non-breaking spaces); the CSV writer would trim them.
