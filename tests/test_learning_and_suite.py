@@ -66,3 +66,16 @@ def test_approximate_bike_counts_are_within_five_percent(spark, data_root):
         F.count_distinct("bike_id").alias("exact"))
     for row in approx.join(exact, ["year", "month"]).collect():
         assert abs(row.approx_bikes - row.exact) <= 0.05 * row.exact
+
+
+def test_report_files_hold_the_job_results(spark, small):
+    from dockflow.operators import demand
+    from tests.frames import compare_frames
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    written = {r.report: r.path for r in report_suite.report_suite(spark, small, out).collect()}
+    trips = cleaned(spark, small)
+    for name, job in [("top_links", demand.top_links), ("daily_trip_counts", demand.daily_trip_counts)]:
+        expected = job(trips)
+        got = spark.read.option("header", True).schema(expected.schema).csv(written[name])
+        assert compare_frames(got.toPandas(), expected.toPandas(), ordered=True) == []
