@@ -64,18 +64,29 @@ def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_hourly_departures_stream(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str,
-                                 available_now: bool = True, files_per_batch: int = 1):
+                                 available_now: bool = True, files_per_batch: int = 1,
+                                 watermark_delay: str | None = None):
     """Departures per station and hour, updated as extracts land; late lines update their hour.
 
     The running counts are Spark's streaming aggregation state. Each batch's
     updated (station, hour) rows are written under its batch id; the current
-    table is the latest written row per key (see :func:`latest_rows`). No
-    watermark is set, because lines may arrive months late and none may be
-    dropped.
+    table is the latest written row per key (see :func:`latest_rows`). By
+    default no watermark is set, because lines may arrive months late and
+    none may be dropped; the state then keeps every (station, hour) seen.
+    ``watermark_delay`` (for example ``"180 days"``) bounds that state: hours
+    older than the newest start time minus the delay are finalised and
+    evicted, and lines arriving later than that are dropped.
     """
     cleaned = clean_trips(extract_stream(spark, landing_dir, files_per_batch))
-    counts = (cleaned.groupBy("start_station_id", hour_start(F.col("start_rental_date_time")).alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("n_departures")))
+    hour = hour_start(F.col("start_rental_date_time")).alias("window_start")
+    if watermark_delay is None:
+        counts = cleaned.groupBy("start_station_id", hour).agg(F.count(F.lit(1)).alias("n_departures"))
+    else:
+        events = (cleaned.withColumn("event_time", event_time_utc(F.col("start_rental_date_time")))
+                  .withWatermark("event_time", watermark_delay))
+        # The event-time window is the same hour as window_start; it lets Spark evict finished hours.
+        counts = (events.groupBy("start_station_id", hour, F.window("event_time", "1 hour"))
+                  .agg(F.count(F.lit(1)).alias("n_departures")).drop("window"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id))

@@ -115,3 +115,18 @@ def test_watermark_stream_keeps_state_across_restart(spark, odd):
     want = extracts.ordered_daily_watermark_counts(clean_trips(subset, keep_source=True))
     assert compare_frames(got.toPandas(), want.select("start_day", "n_trips", "n_dropped").toPandas()) == []
     assert got.agg(F.sum("n_trips") + F.sum("n_dropped")).first()[0] == clean_trips(subset).count()
+
+
+def test_hourly_stream_with_a_generous_watermark_matches_the_batch_count(spark, odd):
+    raw = raw_rentals(spark, odd)
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:4]
+    subset = raw.filter(F.col("source_file").isin(files))
+    landing, changes, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "chg-", "ck-"))
+    for i, name in enumerate(files):
+        _land(spark, subset, landing, name, 1_600_000_000 + i)
+    extracts.run_hourly_departures_stream(spark, landing, changes, ckpt, watermark_delay="3650 days")
+    got = extracts.hourly_departures_table(spark, changes)
+    want = (clean_trips(subset).groupBy("start_station_id",
+                                        extracts.hour_start(F.col("start_rental_date_time")).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n_departures")))
+    assert compare_frames(got.toPandas(), want.toPandas()) == []
