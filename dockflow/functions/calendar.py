@@ -56,3 +56,14 @@ def weekday_name(day: Column) -> Column:
 def month_name(day: Column) -> Column:
     """English month name, 'January' .. 'December'."""
     return F.date_format(day, "MMMM")
+
+
+def utc_instant(ts: Column) -> Column:
+    """A zone-less timestamp's wall clock read as UTC, as a TIMESTAMP instant.
+
+    Differences between such instants are plain wall-clock differences, and
+    event-time operations that need TIMESTAMP get the same answer whatever
+    the session time zone.
+    """
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+                            F.lit("UTC"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.functions.calendar import utc_instant
 from dockflow.operators.cleaning import over_clean_trips
 
 ORDER_KEYS = ["start_rental_date_time", "end_rental_date_time", "rental_id"]
@@ -52,8 +53,8 @@ def bike_usage(trips: DataFrame) -> DataFrame:
                  F.max("start_rental_date_time").alias("last_start")))
 
 
-def bike_relocations(trips: DataFrame) -> DataFrame:
-    """Consecutive trips of a bike where the next starts elsewhere than the previous ended.
+def consecutive_trips(trips: DataFrame) -> DataFrame:
+    """Every pair of consecutive trips of a bike, over distinct trip rows.
 
     Trips are ordered per bike by start time, end time and rental id. Pairs
     inside one start day come from a window over (bike, day); pairs that
@@ -62,7 +63,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     rentals one bike can make in a day, however long the history.
     """
     rows = (distinct_trips(trips).select("bike_id", "rental_id", "start_rental_date_time", "end_rental_date_time",
-                                    "start_station_id", "end_station_id")
+                                         "start_station_id", "end_station_id")
             .withColumn("slice", F.to_date(F.col("start_rental_date_time"))))
     order = Window.partitionBy("bike_id", "slice").orderBy(*ORDER_KEYS)
     inside = (rows.withColumn("prev", F.lag(F.struct(*rows.columns)).over(order))
@@ -83,7 +84,30 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
                       F.col("first.rental_id").alias("next_rental_id"),
                       F.col("prev_last.end_rental_date_time").alias("idle_from"),
                       F.col("first.start_rental_date_time").alias("idle_to")))
-    return inside.unionByName(across).filter(F.col("to_station_id") != F.col("from_station_id"))
+    return inside.unionByName(across)
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Consecutive trips of a bike where the next starts elsewhere than the previous ended."""
+    return consecutive_trips(trips).filter(F.col("to_station_id") != F.col("from_station_id"))
+
+
+def bike_idle_times(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per bike: gaps between consecutive rentals, their mean, median and longest idle hours, relocations.
+
+    Idle time runs from the previous trip's end to the next trip's start and
+    may be negative when rentals overlap. The median is Spark's mergeable
+    quantile sketch, so a bike with a very long history costs a bounded
+    buffer.
+    """
+    idle = F.unix_micros(utc_instant(F.col("idle_to"))) - F.unix_micros(utc_instant(F.col("idle_from")))
+    pairs = consecutive_trips(trips).withColumn("idle_hours", idle / 3.6e9)
+    return (pairs.groupBy("bike_id")
+            .agg(F.count(F.lit(1)).alias("n_gaps"),
+                 F.avg("idle_hours").alias("mean_idle_hours"),
+                 F.percentile_approx("idle_hours", 0.5, accuracy).alias("median_idle_hours"),
+                 F.max("idle_hours").alias("max_idle_hours"),
+                 F.count_if(F.col("to_station_id") != F.col("from_station_id")).alias("n_relocations")))
 
 
 def approx_distinct_bikes_per_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:

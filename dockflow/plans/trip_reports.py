@@ -180,6 +180,10 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.bike_relocations(cleaned(spark, data_dir))
 
 
+def bike_idle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.bike_idle_times(cleaned(spark, data_dir))
+
+
 def approx_distinct_bikes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.approx_distinct_bikes_per_month(cleaned(spark, data_dir))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
+from dockflow.functions.calendar import utc_instant
 from dockflow.operators.cleaning import clean_trips, trip_quarantine
 from dockflow.sources.tables import RENTALS_SCHEMA
 
@@ -102,13 +103,12 @@ def hour_start(ts: Column) -> Column:
 
 
 def event_time_utc(ts: Column) -> Column:
-    """The wall-clock time of a zone-less timestamp read as UTC, as Spark's event-time type.
+    """Spark's event-time type for a zone-less timestamp (its wall clock read as UTC).
 
     Watermarks need TIMESTAMP; building it in UTC keeps the 14-day rule a
     plain wall-clock difference whatever the session time zone.
     """
-    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                            F.second(ts), F.lit("UTC"))
+    return utc_instant(ts)
 
 
 def latest_rows(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataFrame:

@@ -144,3 +144,27 @@ def test_points_keep_longitude_first(spark):
     got = spark.createDataFrame([(-0.12, 51.5)], "lon double, lat double").select(
         make_point(F.col("lon"), F.col("lat")).alias("p")).first().p
     assert (got.x, got.y) == (-0.12, 51.5)
+
+
+def test_bike_idle_times_against_a_brute_force_walk(spark, small):
+    import pandas as pd
+
+    from dockflow.operators import fleet
+
+    trips = cleaned(spark, small)
+    got = {r.bike_id: r for r in fleet.bike_idle_times(trips).collect()}
+    rows = trips.select("bike_id", "rental_id", "start_rental_date_time", "end_rental_date_time",
+                        "start_station_id", "end_station_id", "duration", "start_station_name",
+                        "end_station_name").distinct().toPandas()
+    rows = rows.sort_values(["bike_id", "start_rental_date_time", "end_rental_date_time", "rental_id"])
+    for bike, group in rows.groupby("bike_id"):
+        gaps = (group["start_rental_date_time"].iloc[1:].to_numpy()
+                - group["end_rental_date_time"].iloc[:-1].to_numpy()) / pd.Timedelta(hours=1)
+        moved = (group["start_station_id"].iloc[1:].to_numpy() != group["end_station_id"].iloc[:-1].to_numpy()).sum()
+        if len(gaps) == 0:
+            assert bike not in got
+            continue
+        row = got[bike]
+        assert row.n_gaps == len(gaps) and row.n_relocations == moved
+        assert abs(row.mean_idle_hours - gaps.mean()) < 1e-9 and abs(row.max_idle_hours - gaps.max()) < 1e-9
+        assert row.median_idle_hours in set(gaps.tolist())
