@@ -28,21 +28,31 @@ def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _STEP, "uint64"))
 
 
-def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, and the number of words in each text."""
+def split_words(texts: list[str], blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes in a row, each followed by a space, the words' starts and ends there, and the texts' ends."""
     encoded = [text.encode() for text in texts]
     data = np.frombuffer(b" ".join([*encoded, b""]), "uint8")
-    blank = _BLANK[data]
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    gap = blank[data]
+    starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]])) if len(data) else np.empty(0, int)
+    ends = np.flatnonzero(gap & np.concatenate([[False], ~gap[:-1]])) if len(data) else np.empty(0, int)
+    return data, starts, ends, np.cumsum([len(text) + 1 for text in encoded])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span; no span is empty."""
     if not len(starts):
-        return np.empty(0, "uint64"), np.zeros(len(texts), int)
-    ends = np.flatnonzero(blank & np.concatenate([[False], ~blank[:-1]]))
-    letters = np.flatnonzero(~blank)
-    first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
-    place = np.arange(len(letters)) - np.repeat(first, ends - starts)
-    hashes = np.add.reduceat(_BYTES[data[letters]] * _powers(place.max() + 1)[place], first)
-    edges = np.cumsum([len(text) + 1 for text in encoded])
-    return mix(hashes), np.diff(np.searchsorted(starts, edges), prepend=0)
+        return np.empty(0, "uint64")
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    letters = data[np.repeat(starts, lengths) + place]
+    return mix(np.add.reduceat(_BYTES[letters] * _powers(lengths.max())[place], first))
+
+
+def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and the number of words in each text."""
+    data, starts, ends, edges = split_words(texts)
+    return hash_spans(data, starts, ends), np.diff(np.searchsorted(starts, edges), prepend=0)
 
 
 def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
