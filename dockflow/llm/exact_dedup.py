@@ -1,9 +1,9 @@
 """Exact deduplication by naming blocks of text.
 
-Each text is cut into blocks of a fixed size. The distinct blocks are sorted
-and numbered, so equal blocks, and only those, get the same integer name. Then
-adjacent names are paired and the distinct pairs are numbered in the same way,
-until each document has one name. Two documents with equally many blocks have
+Each text is cut into blocks of a fixed size, and the blocks are numbered. Sorting
+them brings equal blocks together, which all take the least of their numbers as
+their name. Then adjacent names are paired and the pairs are named in the same
+way, until each document has one name. Two documents with equally many blocks have
 the same name exactly when their texts are equal: names are compared by
 content, never by a digest, so there are no collisions.
 
@@ -17,15 +17,13 @@ The input should be a stored table: rows are told apart by their position in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.storage import stored
 
 #: Bytes of a block. Most documents have a few blocks, so little is left to pair.
 BLOCK_BYTES = 2048
-#: Sorted names are dealt over this many ranges of the hash, each numbered on its own.
-RANGES = 4096
 
 
 def normal_text(text: Column) -> Column:
@@ -33,16 +31,14 @@ def normal_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _names(values: DataFrame, columns: list[str]) -> DataFrame:
-    """The distinct rows of ``columns`` with an integer name each.
+def _named(values: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with an integer name that those with equal ``columns`` share, in place of these columns.
 
-    Rows are sorted within the ranges of a hash. The name joins the range and
-    the rank in it, so it depends on the set of rows alone.
+    Counting the least number of each value before the join leaves one row for it,
+    so many copies of a text make no task larger.
     """
-    distinct = values.groupBy(*columns).agg(F.lit(1).alias("one")).drop("one")
-    hashed = distinct.withColumn("range", F.pmod(F.xxhash64(*columns), F.lit(RANGES)))
-    rank = F.row_number().over(Window.partitionBy("range").orderBy(*columns)).cast("long")
-    return hashed.withColumn("name", rank * RANGES + F.col("range")).drop("range")
+    names = values.groupBy(*columns).agg(F.min("number").alias("name"))
+    return values.join(names.hint("merge"), columns).drop(*columns)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -56,19 +52,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.posexplode(F.transform(starts, lambda i: F.substring(data, i * BLOCK_BYTES + 1, F.lit(BLOCK_BYTES)))
                      ).alias("at", "block"))
     first = F.col("at") == 0
-    blocks = blocks.select("row", "at", "blocks", "block", F.when(first, F.col("doc_id")).alias("doc_id"),
+    blocks = blocks.select("row", "at", "blocks", "block", F.monotonically_increasing_id().alias("number"), F.when(first, F.col("doc_id")).alias("doc_id"),
                            F.when(first, F.col("text_sha256")).alias("text_sha256"))
-    named = stored(blocks.join(_names(blocks.select("block"), ["block"]), "block").drop("block"), "block-names")
+    named = stored(_named(blocks, ["block"]), "block-names")
     identity = named.filter("at = 0").select("row", "doc_id", "text_sha256", "blocks", "name")
-    parts, done = named.filter("blocks > 1").select("row", "at", "name", "blocks", F.col("blocks").alias("width")), []
+    parts = named.filter("blocks > 1").select("row", "at", "number", "name", "blocks", F.col("blocks").alias("width"))
+    done = []
     longest = named.agg(F.max("blocks")).first()[0] or 1
     while longest > 1:
         pair = (F.col("row"), F.floor(F.col("at") / 2).cast("int").alias("at"), F.col("blocks"))
         pairs = parts.groupBy(*pair).agg(
             F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(F.col("at") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right"),
-            F.ceil(F.max("width") / 2).cast("int").alias("width"))
-        parts = stored(pairs.join(_names(pairs, ["left", "right"]), ["left", "right"]).drop("left", "right"), "pair-names")
+            F.min("number").alias("number"), F.ceil(F.max("width") / 2).cast("int").alias("width"))
+        parts = stored(_named(pairs, ["left", "right"]), "pair-names")
         done.append(parts.filter("width = 1").select("row", F.col("name").alias("joined")))
         parts, longest = parts.filter("width > 1"), -(-longest // 2)
     joined = None
