@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.buckets import runs
 from dockflow.llm.language_id import held_out
 from dockflow.llm.storage import stored
-from dockflow.llm.words import hash_spans, split_words
+from dockflow.llm.words import chunks, hash_spans, split_words
 
 #: Bits of a context: its class and, within the class, the word before.
 CLASS_BITS, WORD_BITS = 6, 6
@@ -64,6 +64,11 @@ def read_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, counts + 1
 
 
+def pack_tokens(pack: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`read_tokens` for a whole pack, a few texts at a time to save memory."""
+    return tuple(np.concatenate(parts) for parts in zip(*map(read_tokens, chunks(pack["text"]))))
+
+
 def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes = np.cumsum(batch["text"].str.len().to_numpy())
@@ -93,7 +98,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _count_words(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
     """How often each word follows each context, for a pack of texts and a group of words at a time."""
     for pack in packs(batches):
-        tokens, contexts, _ = read_tokens(list(pack["text"]))
+        tokens, contexts, _ = pack_tokens(pack)
         words, index = np.unique(tokens, return_inverse=True)
         cells, counts = np.unique(index << BITS | contexts, return_counts=True)
         sizes = np.bincount(cells >> BITS, minlength=len(words))
@@ -260,7 +265,7 @@ def _pack_texts(batches: Iterator[pd.DataFrame], buckets: int, salts: dict[int,
     """Send a pack's tokens to their words: for each word the contexts and texts it is found in."""
     worker = TaskContext.get().partitionId() << 32
     for number, pack in enumerate(packs(batches)):
-        tokens, contexts, counts = read_tokens(list(pack["text"]))
+        tokens, contexts, counts = pack_tokens(pack)
         words, index, sizes = np.unique(tokens, return_inverse=True, return_counts=True)
         order = np.argsort(index, kind="stable")
         codes = (contexts << 12 | np.repeat(np.arange(len(pack)), counts))[order].astype("<u4")
