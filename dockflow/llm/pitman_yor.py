@@ -41,7 +41,7 @@ DISCOUNTS, STRENGTHS = (0.9, 0.8, 0.6), (20.0, 20.0, 1.0)
 #: Seatings that scores average, and reseatings before each.
 SAMPLES, SWEEPS = 2, 3
 #: Texts packed together, the characters they have at most, and texts for each group of words.
-PACK_TEXTS, PACK_CHARS, TEXTS_PER_BUCKET = 1 << 12, 1 << 23, 8000
+PACK_TEXTS, PACK_CHARS, TEXTS_PER_BUCKET = 1 << 12, 1 << 22, 3000
 #: Tokens of a group of words that one worker scores.
 BUCKET_TOKENS = 1 << 24
 END = np.uint64(0x5851F42D4C957F2D)
@@ -193,8 +193,11 @@ def reseat(shard: Shard, sample: np.ndarray, totals: Totals, rng: np.random.Gene
                                                DISCOUNTS[2], rng)])
 
 
-def _sample(batches: Iterator[pd.DataFrame], totals: Totals | None) -> Iterator[pd.DataFrame]:
-    """Merge each bucket's counts and seat one table for each cell, or go on from the last seating."""
+def _sample(batches: Iterator[pd.DataFrame], totals: Totals | None, kept: int = 0) -> Iterator[pd.DataFrame]:
+    """Merge each bucket's counts and seat one table for each cell, or go on from the last seating.
+
+    ``kept`` earlier seatings stay beside the new one.
+    """
     for rows in runs(batches, ["bucket"]):
         bucket, shard = int(rows["bucket"].iat[0]), Shard.gather(rows)
         if totals is None:
@@ -202,10 +205,10 @@ def _sample(batches: Iterator[pd.DataFrame], totals: Totals | None) -> Iterator[
         else:
             samples = list(rows["samples"].iat[0])
             sample = np.frombuffer(samples[-1], "<u4").astype("int64")
-            rng = np.random.default_rng([bucket, len(samples)])
+            rng = np.random.default_rng([bucket, kept])
             for _ in range(SWEEPS):
                 sample = reseat(shard, sample, totals, rng)
-            samples.append(sample.astype("<u4").tobytes())
+            samples = [*samples[len(samples) - kept:], sample.astype("<u4").tobytes()]
         yield pd.DataFrame([shard.row(bucket, samples)], columns=[part.split()[0] for part in SHARD.split(", ")])
 
 
@@ -254,8 +257,8 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
                     .mapInPandas(lambda b: _sample(b, None), SHARD), "word-shards")
     totals, tokens = _totals(shards)
     seatings = []
-    for _ in range(SAMPLES if tokens else 0):
-        shards = stored(shards.mapInPandas(lambda b, now=totals: _sample(b, now), SHARD), "word-shards")
+    for kept in range(SAMPLES if tokens else 0):
+        shards = stored(shards.mapInPandas(lambda b, now=totals, kept=kept: _sample(b, now, kept), SHARD), "word-shards")
         totals, _ = _totals(shards)
         seatings.append(totals)
     return LanguageModel(shards, seatings or [totals], tokens, buckets)
