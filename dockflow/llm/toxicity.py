@@ -27,7 +27,7 @@ from dockflow.llm.words import chunks, hash_spans, mix, split_words
 
 FEATURE_BITS = 22
 #: Texts of each label that the model is fitted on.
-SAMPLE = 4000
+SAMPLE = 2500
 #: Bytes of the beginnings that count as features beside whole words.
 PREFIXES = (4, 5)
 STEPS, RATE, PENALTY, MIN_TEXTS = 80, 0.3, 1e-4, 5
@@ -101,12 +101,18 @@ class ToxicityModel:
 
 def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray) -> ToxicityModel:
     """Fit the sentence model to labels of texts by adaptive gradient steps with an L1 penalty."""
-    sentences = find_sentences(texts)
-    texts_with = np.unique(sentences.features * len(texts) + sentences.text_of[sentences.sentence_of]) // len(texts)
-    common = np.flatnonzero(np.bincount(texts_with, minlength=1 << FEATURE_BITS) >= MIN_TEXTS)
-    used = np.isin(sentences.features, common)
-    small = Sentences(np.searchsorted(common, sentences.features[used]), sentences.sentence_of[used],
-                      sentences.text_of, sentences.spans)
+    parts, texts_with = [], np.zeros(1 << FEATURE_BITS, "int32")
+    for part in chunks(texts):
+        found = find_sentences(part)
+        texts_with += np.bincount(np.unique(found.features * len(part) + found.text_of[found.sentence_of]) // len(part),
+                                  minlength=len(texts_with)).astype("int32")
+        parts.append((found.features.astype("int32"), found.sentence_of.astype("int32"), found.text_of, len(part)))
+    common, small, sentences, before = np.flatnonzero(texts_with >= MIN_TEXTS), [], 0, 0
+    for features, sentence_of, text_of, count in parts:
+        used = texts_with[features] >= MIN_TEXTS
+        small.append((np.searchsorted(common, features[used]), sentence_of[used] + sentences, text_of + before))
+        sentences, before = sentences + len(text_of), before + count
+    small = Sentences(*map(np.concatenate, zip(*small)), np.empty((0, 2), int))
     weights, bias, rest = np.zeros(len(common)), FIRST_BIAS, 1e-3
     squares, bias_squares = np.full(len(common), 1e-8), 1e-8
     importance = importance / importance.sum()
