@@ -27,7 +27,7 @@ from dockflow.llm.words import chunks, hash_spans, mix, split_words
 
 FEATURE_BITS = 22
 #: Texts of each label that the model is fitted on.
-SAMPLE = 2500
+SAMPLE = 2000
 #: Bytes of the beginnings that count as features beside whole words.
 PREFIXES = (4, 5)
 STEPS, RATE, PENALTY, MIN_TEXTS = 80, 0.3, 1e-4, 5
@@ -112,6 +112,7 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray) -> Toxicit
         used = texts_with[features] >= MIN_TEXTS
         small.append((np.searchsorted(common, features[used]), sentence_of[used] + sentences, text_of + before))
         sentences, before = sentences + len(text_of), before + count
+    del parts
     small = Sentences(*map(np.concatenate, zip(*small)), np.empty((0, 2), int))
     weights, bias, rest = np.zeros(len(common)), FIRST_BIAS, 1e-3
     squares, bias_squares = np.full(len(common), 1e-8), 1e-8
