@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted timestamp text: 'yyyy-MM-dd HH:mm:ss'.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Decimal numbers only: a plain cast also takes type suffixes (12d), hexadecimal text and Infinity.
+NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def to_int_id(c: Column) -> Column:
@@ -19,12 +21,13 @@ def to_int_id(c: Column) -> Column:
 
     Values outside the int range, and text that is not a number, give NULL.
     """
-    return c.try_cast("double").try_cast("int")
+    return to_double(c).try_cast("int")
 
 
 def to_double(c: Column) -> Column:
-    """Number text to double; anything else is NULL (NaN stays NaN)."""
-    return c.try_cast("double")
+    """Decimal number text to a finite double; anything else is NULL."""
+    value = F.when(c.rlike(NUMBER_TEXT_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def to_timestamp_ntz(c: Column) -> Column:

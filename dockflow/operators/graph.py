@@ -112,6 +112,10 @@ class ComponentsNotConverged(RuntimeError):
     """Raised when strongly connected components need more rounds than allowed."""
 
 
+class RanksNotConverged(RuntimeError):
+    """Raised when PageRank needs more rounds than allowed."""
+
+
 def strong_components(edges: DataFrame, max_iter: int = 10) -> DataFrame:
     """Strongly connected component of every vertex, labelled by its smallest id.
 
@@ -271,8 +275,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, max
                            .first())
         ranks = updated
         if delta is None or delta < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RanksNotConverged(f"ranks still changed after {max_iter} rounds")
 
 
 # DuckDB SQL for the graph results, over a view named ``rentals``; the

@@ -72,8 +72,7 @@ def station_duplicate_coordinates(stations: DataFrame) -> DataFrame:
     NULL coordinates form one pair. The window partitions by coordinate pair,
     which holds only the few lines sharing a point.
     """
-    key = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in ("longitude", "latitude")]
-    order = Window.partitionBy(*key).orderBy("line_no")
+    order = Window.partitionBy("longitude", "latitude").orderBy("line_no")
     return (stations.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") > 1)
             .select("station_id", "station_name", "longitude", "latitude", "line_no"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +31,18 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def _calendar_features(days: DataFrame, origin) -> DataFrame:
     return days.select(
         "*",
-        (F.dayofweek("day") - 1).alias("dow"),
-        (F.month("day") - 1).alias("moy"),
+        # Fixed columns, so a history that lacks a month or weekday can still be forecast from.
+        *[(F.dayofweek("day") == day).cast("double").alias(f"weekday_{day}") for day in range(1, 7)],
+        *[(F.month("day") == month).cast("double").alias(f"month_{month}") for month in range(1, 12)],
         F.datediff("day", F.lit(origin)).cast("double").alias("trend"),
     )
 
 
 def _fit_daily_model(frame: DataFrame, reg_param: float):
-    encoder = OneHotEncoder(inputCols=["dow", "moy"], outputCols=["dow_v", "moy_v"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["dow_v", "moy_v", "trend"], outputCol="features")
+    calendar = [c for c in frame.columns if c.startswith(("weekday_", "month_"))]
+    assembler = VectorAssembler(inputCols=[*calendar, "trend"], outputCol="features")
     return Pipeline(stages=[
-        encoder, assembler,
+        assembler,
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
     ]).fit(frame.filter(F.col("n_trips").isNotNull()).withColumn("label", F.col("n_trips").cast("double")))
 

@@ -7,6 +7,8 @@ them from the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,39 +66,37 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv") or "*.csv" in path
 
 
+def _csv_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files of a path, grouped by their header line."""
+    lines = spark.read.text(path).select(F.col("value").alias("header"), F.col("_metadata.file_path").alias("file"))
+    names = F.split(F.regexp_replace("header", '["\ufeff ]', ""), ",")
+    headers = lines.filter(F.array_contains(names, "rental_id") & F.array_contains(names, "start_rental_date_time"))
+    return [sorted(row["files"]) for row in
+            headers.groupBy("header").agg(F.collect_set("file").alias("files")).orderBy("header").collect()]
+
+
+def _read_csv_layout(spark: SparkSession, files: list[str]) -> DataFrame:
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
+    if "source_file" not in raw.columns:
+        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
+    return raw.select(*[F.col(c).cast("string") for c in RENTALS_SCHEMA.fieldNames()])
+
+
 def read_rentals(spark: SparkSession, path: str) -> DataFrame:
     """Raw trip extract lines, every column as text.
 
     Parquet is read with the explicit all-text schema, which selects the
-    columns by name. CSV extracts are read with their header (all columns as
-    strings, nothing inferred) and selected by name; ``source_file`` is the
-    name of the file that delivered the line when the files lack that column.
+    columns by name. CSV extracts (one file, a pattern, or a folder whose name
+    ends in ``.csv``) may have their columns in any order: each header layout is
+    a scan of its own, selected by name. ``source_file`` is the name of the file
+    that delivered the line when the files lack that column.
     """
     if _is_csv(path):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        if "source_file" not in raw.columns:
-            raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-        return raw.select(*[F.col(c).cast("string") for c in RENTALS_SCHEMA.fieldNames()])
+        scans = [_read_csv_layout(spark, files) for files in _csv_layouts(spark, path)]
+        return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], RENTALS_SCHEMA)
     return spark.read.schema(RENTALS_SCHEMA).parquet(path)
 
 
-def spread_input(df: DataFrame, columns: list[str], max_partitions: int = 64) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large input arrives as many files and row groups and is already read
-    in parallel; a single small file would otherwise be processed by one
-    task. Only in that case the rows are hashed on ``columns`` over the
-    default parallelism, capped at ``max_partitions`` because such an input
-    is small; hashing several columns spreads even a repeated key, and
-    unlike a round-robin split it needs no sort to stay deterministic on
-    retries.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *columns)
-    return df
-
-
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """The docking-station list; ``line_no`` keeps the file order."""
     if _is_csv(path):

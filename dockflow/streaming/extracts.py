@@ -10,12 +10,8 @@ restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from dockflow.functions.calendar import utc_instant
 from dockflow.operators.cleaning import clean_trips, trip_quarantine
@@ -23,9 +19,12 @@ from dockflow.sources.tables import RENTALS_SCHEMA
 
 
 def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw extract lines as a stream, one landed file per micro-batch by default."""
+    """Raw extract lines as a stream, one landed file per micro-batch by default.
+
+    Files count whatever their age: by default Spark skips those a week older than the newest it has seen.
+    """
     return (spark.readStream.schema(RENTALS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
@@ -119,52 +118,39 @@ def latest_rows(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataF
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-DAILY_STATE_SCHEMA = "n_trips long, n_dropped long"
-DAILY_OUTPUT_SCHEMA = "start_day date, n_trips long, n_dropped long"
-
-
-def _count_admitted(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per start day: count lines at or after the watermark in force, and those behind it."""
-    watermark_ms = state.getCurrentWatermarkMs()
-    n_trips, n_dropped = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        start_ms = pdf["start_rental_date_time"].astype("datetime64[ms]").astype("int64")
-        late = start_ms < watermark_ms
-        n_dropped += int(late.sum())
-        n_trips += int((~late).sum())
-    state.update((n_trips, n_dropped))
-    yield pd.DataFrame({"start_day": [key[0]], "n_trips": [n_trips], "n_dropped": [n_dropped]})
+DAILY_SCHEMA = "start_day date, n_trips long, n_dropped long, newest timestamp_ntz, batch_id long"
 
 
 def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
                                       checkpoint_dir: str, delay: str = "14 days", available_now: bool = True):
     """Daily trip counts that drop lines more than ``delay`` behind the newest start time seen.
 
-    The watermark is Spark's: before each micro-batch it is the greatest
-    start time of earlier batches minus ``delay``. Spark's own aggregation
-    would drop late lines silently, so a stateful group function keeps both
-    the admitted and the dropped count per day, and reads the watermark in
-    force from its state handle. State and watermark live in the checkpoint.
+    The watermark of an extract is the greatest start time of the earlier ones
+    minus ``delay``. Each batch writes its counts of admitted and dropped lines
+    by day with the newest start time among them, so what it wrote is all that
+    later batches need; a batch replayed after a failure replaces its own rows.
     """
-    cleaned = (clean_trips(extract_stream(spark, landing_dir))
-               .select("start_day", "start_rental_date_time",
-                       event_time_utc(F.col("start_rental_date_time")).alias("event_time")))
-    counted = (cleaned.withWatermark("event_time", delay)
-               .groupBy("start_day")
-               .applyInPandasWithState(_count_admitted, DAILY_OUTPUT_SCHEMA, DAILY_STATE_SCHEMA,
-                                       "update", "NoTimeout"))
+    cleaned = clean_trips(extract_stream(spark, landing_dir)).select("start_day", "start_rental_date_time")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id))
-
-    writer = (counted.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
+        start, late = F.col("start_rental_date_time"), F.lit(False)
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(changes_dir).filter(F.col("batch_id") < batch_id)
+            newest = earlier.agg(F.max("newest")).first()[0]
+            if newest is not None:
+                late = start < F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+        (batch.groupBy("start_day").agg(F.count_if(~late).alias("n_trips"), F.count_if(late).alias("n_dropped"),
+                                        F.max(start).alias("newest"))
+         .write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id)))
+
+    writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
 def daily_counts_table(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Current daily admitted and dropped counts from the watermark job's changelog."""
-    return latest_rows(spark, changes_dir, ["start_day"]).select("start_day", "n_trips", "n_dropped")
+    """Daily admitted and dropped counts over all batches of the watermark job."""
+    return (spark.read.schema(DAILY_SCHEMA).parquet(changes_dir).groupBy("start_day")
+            .agg(F.sum("n_trips").alias("n_trips"), F.sum("n_dropped").alias("n_dropped")))
 
 
 def hourly_departures_table(spark: SparkSession, changes_dir: str) -> DataFrame:
