@@ -183,7 +183,8 @@ def _write_files(batches: Iterator[pd.DataFrame], folder: str, date: str) -> Ite
     if writer:
         writer.close()
         written.append(writer.path)
-    yield pd.DataFrame({"archive": written})
+    if written:
+        yield pd.DataFrame({"archive": written}, dtype=object)
 
 
 def write_archives(pages: DataFrame, folder: str | None = None, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
@@ -218,11 +219,12 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if size >= 16 * READ_BYTES:
                     yield _frame(rows, names)
                     rows, size = [], 0
-            yield _frame(rows, names)
+            if rows:
+                yield _frame(rows, names)
 
     files = archives.count()
     return archives.repartition(max(files, 1)).mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=names, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
