@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators.cleaning import over_clean_trips
-from dockflow.session import checkpoint_root
+from dockflow.session import checkpoint_root, scratch_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -22,6 +22,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a round's table to the shared checkpoint folder and read it back.
+
+    A checkpoint keeps the size that Spark estimated for it, and estimates of
+    repeated self-joins multiply from round to round; a stored table has its
+    true size, so small ones are also joined without a shuffle.
+    """
+    path = f"{scratch_dir(df.sparkSession, 'graph')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def station_edges(trips: DataFrame) -> DataFrame:
     """One edge per ordered (start, end) station pair, weighted by trips; round trips are self-loops."""
     return (trips.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
@@ -82,20 +94,29 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
             .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
 
 
-def _propagate_min(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _propagate_min(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Spread the smallest label along ``links`` (src -> dst) until no label changes.
 
-    ``labels`` has ``id, label``; links only join vertices present in labels.
+    ``vertices`` has ``id, label``, each label once; links only join vertices
+    present there. A vertex also takes the label of the vertex that its own
+    label names, which the same path brings, so labels cross long paths in
+    leaps.
     """
-    total = labels.agg(F.sum("label")).first()[0]
+    # Labels only ever decrease, so an unchanged sum means no label changed.
+    label_sum = F.sum(F.col("label").cast("decimal(38,0)"))
+    labels = _stored(vertices.select("id", F.col("label").alias("name"), "label"))
+    total = labels.agg(label_sum).first()[0]
     while True:
-        offered = (links.join(labels, links["src"] == labels["id"])
-                   .select(links["dst"].alias("id"), labels["label"]))
-        labels = _checkpoint(labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        # Labels only ever decrease, so an unchanged sum means no label changed.
-        updated_total = labels.agg(F.sum("label")).first()[0]
+        linked = (links.join(labels, links["src"] == labels["id"])
+                  .select(links["dst"].alias("id"), F.lit(None).alias("name"), labels["label"]))
+        named = labels.select("name", F.col("label").alias("further"))
+        leaps = (labels.select("id", F.col("label").alias("name")).join(named, "name")
+                 .select("id", F.lit(None).alias("name"), F.col("further").alias("label")))
+        labels = _stored(labels.unionByName(linked).unionByName(leaps).groupBy("id")
+                             .agg(F.max("name").alias("name"), F.min("label").alias("label")))
+        updated_total = labels.agg(label_sum).first()[0]
         if updated_total == total:
-            return labels
+            return labels.select("id", "label")
         total = updated_total
 
 
@@ -103,9 +124,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """Component of each vertex ignoring direction: the smallest id it connects to."""
     links = edges_without_loops(edges).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _checkpoint(both)
-    labels = _checkpoint(station_vertices(edges).select("id", F.col("id").alias("label")))
-    return _propagate_min(labels, both).select("id", F.col("label").alias("component"))
+    labels = _propagate_min(station_vertices(edges).select("id", F.col("id").alias("label")), _stored(both))
+    return labels.select("id", F.col("label").alias("component"))
 
 
 class ComponentsNotConverged(RuntimeError):
@@ -116,56 +136,64 @@ class RanksNotConverged(RuntimeError):
     """Raised when PageRank needs more rounds than allowed."""
 
 
+def _links_among(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The links whose two ends are both in ``vertices``."""
+    return _stored(links.join(vertices.select(F.col("id").alias("src")), "src", "left_semi")
+                       .join(vertices.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst"))
+
+
+def _trim_dead_ends(vertices: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vertices and links left when those without a link in or a link out are removed until none is left."""
+    left = vertices.count()
+    while left:
+        kept = _stored(links.select(F.col("src").alias("id")).distinct()
+                           .join(links.select(F.col("dst").alias("id")), "id", "left_semi"))
+        before, left = left, kept.count()
+        vertices = kept
+        if left == before:
+            break
+        links = _links_among(links, kept)
+    return vertices, links
+
+
 def strong_components(edges: DataFrame, max_iter: int = 10) -> DataFrame:
     """Strongly connected component of every vertex, labelled by its smallest id.
 
-    Each round first settles vertices without incoming or outgoing links
-    among the remaining ones (each is its own component), then spreads the
-    smallest id forward along links; a vertex that keeps its own id is a
-    root, and walking links backward from each root within its label finds
-    exactly its component. Settled vertices leave the graph. ``max_iter``
-    bounds the rounds; if vertices remain after that the job fails rather
-    than return partial labels.
+    Each round first removes dead ends, each of which is its own component.
+    Then every vertex takes the smallest hashed id that reaches it. The
+    vertices that keep their own are roots; walking links backward from a root
+    among the vertices it labelled finds exactly its component. Components
+    never cross labels, so the rest falls apart into parts that the next round
+    settles side by side; hashing makes the parts shrink fast whatever the
+    order of ids along a chain. ``max_iter`` bounds the rounds; if vertices
+    remain after that the job fails rather than return partial labels.
     """
-    links = _checkpoint(edges_without_loops(edges).select("src", "dst").distinct())
-    remaining = _checkpoint(station_vertices(edges))
-    settled = []
-    for _ in range(max_iter):
-        live = links.join(remaining.withColumnRenamed("id", "src"), "src").join(
-            remaining.withColumnRenamed("id", "dst"), "dst")
-        live = _checkpoint(live)
-        has_in = live.select(F.col("dst").alias("id")).distinct()
-        has_out = live.select(F.col("src").alias("id")).distinct()
-        trimmed = remaining.join(has_in, "id", "left_anti").unionByName(remaining.join(has_out, "id", "left_anti"))
-        trimmed = trimmed.distinct().select("id", F.col("id").alias("component"))
-        core = remaining.join(trimmed, "id", "left_anti")
-        core_links = live.join(trimmed.select(F.col("id").alias("src")), "src", "left_anti").join(
-            trimmed.select(F.col("id").alias("dst")), "dst", "left_anti")
-        core_links = _checkpoint(core_links)
-        colors = _propagate_min(_checkpoint(core.select("id", F.col("id").alias("label"))), core_links)
-        # Walk backward from every root, only along links inside one colour.
-        same_color = (core_links.join(colors.select(F.col("id").alias("src"), F.col("label").alias("ls")), "src")
-                      .join(colors.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst")
-                      .filter(F.col("ls") == F.col("ld")).select("src", "dst", F.col("ls").alias("color")))
-        same_color = _checkpoint(same_color)
-        reached = _checkpoint(colors.filter(F.col("id") == F.col("label"))
-                              .select("id", F.col("label").alias("component")))
-        while True:
-            step = (same_color.join(reached, (same_color["dst"] == reached["id"])
-                                    & (same_color["color"] == reached["component"]))
-                    .select(same_color["src"].alias("id"), reached["component"]))
-            grown = _checkpoint(reached.unionByName(step).distinct())
-            if grown.count() == reached.count():
-                break
-            reached = grown
-        found = _checkpoint(trimmed.unionByName(reached))
-        settled.append(found)
-        remaining = _checkpoint(remaining.join(found, "id", "left_anti"))
-        if remaining.isEmpty():
-            out = settled[0]
-            for part in settled[1:]:
-                out = out.unionByName(part)
-            return out
+    links = _stored(edges_without_loops(edges).select("src", "dst").distinct())
+    remaining = _stored(station_vertices(edges))
+    components = remaining.limit(0).select("id", F.col("id").alias("component"))
+    hashed = F.xxhash64("id")
+    for rounds_left in range(max_iter, -1, -1):
+        core, links = _trim_dead_ends(remaining, links)
+        alone = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("component"))
+        components = _stored(components.unionByName(alone))
+        if core.isEmpty():
+            return components
+        if not rounds_left:
+            break
+        labels = _propagate_min(core.select("id", hashed.alias("label")), links)
+        links = _stored(links.join(labels.select(F.col("id").alias("src"), F.col("label").alias("from")), "src")
+                            .join(labels.select(F.col("id").alias("dst"), F.col("label").alias("to")), "dst")
+                            .filter(F.col("from") == F.col("to")).select("src", "dst"))
+        reached = frontier = _stored(labels.filter(F.col("label") == hashed))
+        while not frontier.isEmpty():
+            frontier = _stored(links.join(frontier, links["dst"] == frontier["id"])
+                                   .select(links["src"].alias("id"), "label").distinct()
+                                   .join(reached, "id", "left_anti"))
+            reached = _stored(reached.unionByName(frontier))
+        smallest = reached.groupBy("label").agg(F.min("id").alias("component"))
+        components = components.unionByName(reached.join(smallest, "label").select("id", "component"))
+        remaining = _stored(core.join(reached, "id", "left_anti"))
+        links = _links_among(links, remaining)
     raise ComponentsNotConverged(f"strongly connected components not final after {max_iter} rounds")
 
 

@@ -43,6 +43,34 @@ def test_strong_components_fail_instead_of_partial_labels(spark):
         graph.strong_components(chain, max_iter=1)
 
 
+def test_strong_components_of_long_chains(spark):
+    one_way = [(i, i + 1) for i in range(1, 36)]
+    loops = [(i, i + 1) for i in range(101, 140)] + [(i + 1, i) for i in range(101, 140, 2)]
+    edges = spark.createDataFrame(one_way + loops, "src int, dst int").withColumn("weight", graph.F.lit(1))
+    got = {r.id: r.component for r in graph.strong_components(edges).collect()}
+    assert got == {i: i for i in range(1, 37)} | {i: i - (i + 1) % 2 for i in range(101, 141)}
+
+
+def test_components_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pairs = {(int(a), int(b)) for a, b in rng.integers(1, 60, (75, 2))}
+    edges = spark.createDataFrame(sorted(pairs), "src int, dst int").withColumn("weight", graph.F.lit(1))
+    ids = sorted({v for pair in pairs for v in pair})
+
+    def reachable(links):
+        reach = {v: {v} for v in ids}
+        for _ in ids:
+            for a, b in links:
+                reach[a] |= reach[b]
+        return reach
+
+    directed, undirected = reachable(pairs), reachable(pairs | {(b, a) for a, b in pairs})
+    strong = {r.id: r.component for r in graph.strong_components(edges).collect()}
+    assert strong == {v: min(u for u in directed[v] if v in directed[u]) for v in ids}
+    weak = {r.id: r.component for r in graph.weak_components(edges).collect()}
+    assert weak == {v: min(undirected[v]) for v in ids}
+
+
 def _power_iteration(vertices, edges, d=0.85):
     index = {v: i for i, v in enumerate(sorted(vertices))}
     n = len(index)
