@@ -181,14 +181,16 @@ def duplicate_rental_lines(raw: DataFrame) -> DataFrame:
 
     ``n_versions`` counts distinct versions of the nine trip columns, NULL
     equal to NULL and the source file ignored; ``n_versions = 1`` means the
-    extra lines are pure re-deliveries.
+    extra lines are pure re-deliveries. Only the lines of repeated ids are compared.
     """
     version = F.struct(*[F.col(c) for c in TRIP_COLUMNS])
-    return (raw.groupBy("rental_id")
+    repeated = (raw.groupBy("rental_id").agg(F.count(F.lit(1)).alias("lines")).filter("lines >= 2")
+                .select(F.col("rental_id").alias("repeated_id")))
+    lines = raw.join(repeated, F.col("rental_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    return (lines.groupBy("rental_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_distinct(version).alias("n_versions"),
-                 F.count_distinct("source_file").alias("n_files"))
-            .filter(F.col("n_lines") >= 2))
+                 F.count_distinct("source_file").alias("n_files")))
 
 
 def extract_week_start(source_file: Column) -> Column:

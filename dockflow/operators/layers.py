@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.categories import poi_category, poi_category_sql
-from dockflow.functions.geo import BUFFER_QUAD_SEGS, BUFFER_RADIUS_M, buffer_ring, with_bng, wkt_point
+from dockflow.functions.geo import BUFFER_QUAD_SEGS, BUFFER_RADIUS_M, bng_point, buffer_ring, with_bng, wkt_point
 from dockflow.functions.geo_sql import bng_sql, double_literal
 from dockflow.sources.tables import check_crs
 
@@ -129,23 +129,19 @@ def station_buffers(dimension: DataFrame, radius: float = BUFFER_RADIUS_M,
 def building_footprints(buildings: DataFrame, crs: str = "EPSG:4326") -> DataFrame:
     """Footprints with projected closed rings, validity, area and vertex centroid.
 
-    Vertices are exploded with their position, projected as columns and
-    regrouped per building (one building's ring is one small group). An
-    unclosed ring gets its first vertex appended; a ring is valid with at
-    least four points once closed. Area is the absolute shoelace area,
+    Vertices are projected inside their array, so nothing is shuffled and
+    lines that repeat a building stay apart. An unclosed ring gets its first
+    vertex appended; a ring is valid with at least four points once closed. Area is the absolute shoelace area,
     computed relative to the first vertex for precision; the centroid is the
     mean of the distinct points (all but the closing one).
     """
     closed = (F.size("outline") >= 1) & (F.get(F.col("outline"), 0) == F.try_element_at(F.col("outline"), F.lit(-1)))
-    vertices = buildings.select("osm_id", "type", F.coalesce(closed, F.lit(False)).alias("closed"),
-                                F.posexplode_outer("outline").alias("pos", "pt"))
-    vertices = vertices.select("osm_id", "type", "closed", "pos",
-                               F.col("pt.lon").alias("longitude"), F.col("pt.lat").alias("latitude"))
-    projected = project_point_layer(vertices, crs)
-    point = F.when(F.col("pos").isNotNull(), F.struct("pos", "x", "y"))
-    rings = (projected.groupBy("osm_id", "type", "closed")
-             .agg(F.array_sort(F.collect_list(point)).alias("pts"))
-             .withColumn("raw", F.transform("pts", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))))
+    if check_crs(crs) == "EPSG:27700":
+        points = F.transform("outline", lambda p: F.struct(p["lon"].alias("x"), p["lat"].alias("y")))
+    else:
+        points = F.transform("outline", lambda p: bng_point(p["lon"], p["lat"]))
+    rings = buildings.select("osm_id", "type", F.coalesce(closed, F.lit(False)).alias("closed"),
+                             F.coalesce(points, F.array()).alias("raw"))
     ring = F.when(F.col("closed") | (F.size("raw") == 0), F.col("raw")).otherwise(
         F.concat(F.col("raw"), F.array(F.get(F.col("raw"), 0))))
     with_ring = rings.withColumn("ring", ring).withColumn("n", F.size("ring"))

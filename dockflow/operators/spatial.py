@@ -27,25 +27,12 @@ from dockflow.functions.geo_sql import bng_sql, double_literal
 from dockflow.operators.layers import BUILDING_FOOTPRINTS_SQL
 from dockflow.operators.cleaning import over_clean_trips
 
-# Largest number of rows a join side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    Counting runs a job, so pass a materialised (checkpointed or stored)
-    table. Above the bound the plan keeps a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def _cells(x: str, y: str, size: float):
     return F.floor(F.col(x) / size).cast("long"), F.floor(F.col(y) / size).cast("long")
 
 
-def grid_candidates(points: DataFrame, centres: DataFrame, size: float,
-                    broadcast_centres: bool = True) -> DataFrame:
+def grid_candidates(points: DataFrame, centres: DataFrame, size: float) -> DataFrame:
     """Pairs of points and centres whose cells are within one cell of each other.
 
     ``points`` need columns ``px, py``; ``centres`` need ``sx, sy``. Every pair
@@ -57,8 +44,6 @@ def grid_candidates(points: DataFrame, centres: DataFrame, size: float,
     block = (centres.filter(F.col("sx").isNotNull() & F.col("sy").isNotNull())
              .withColumn("gx", F.explode(F.sequence(cx - 1, cx + 1)))
              .withColumn("gy", F.explode(F.sequence(cy - 1, cy + 1))))
-    if broadcast_centres:
-        block = broadcast_if_small(block)
     return pts.join(block, ["gx", "gy"]).drop("gx", "gy")
 
 
@@ -132,7 +117,7 @@ def nearest_rail_station(dimension: DataFrame, rails: DataFrame, base_cell: floa
     pending = stations
     for level in range(levels):
         size = base_cell * (2 ** level)
-        pairs = grid_candidates(points, pending, size, broadcast_centres=False)
+        pairs = grid_candidates(points, pending, size)
         best = (pairs.select("station_id", F.struct(
                     planar_distance(F.col("sx"), F.col("sy"), F.col("px"), F.col("py")).alias("distance_m"),
                     "rail_osm_id", "rail_name").alias("c"))
@@ -177,23 +162,17 @@ def link_distance_speed(trips: DataFrame, dimension: DataFrame) -> DataFrame:
 def trip_speed_outliers(trips: DataFrame, dimension: DataFrame, max_kmh: float = 30.0) -> DataFrame:
     """Trips between listed stations that would need an implausible speed.
 
-    The straight-line length of each link is computed once per distinct
-    (start, end) pair and joined back to the trips on the link; adaptive
-    execution broadcasts the link table when its runtime size is small and
-    splits hot links otherwise. A trip is an outlier when its link has a
-    positive length and either its duration is zero or negative, or the
+    Trips are read once and joined to the small station table for either end.
+    A trip is an outlier when its link has a positive length and either its duration is zero or negative, or the
     straight-line speed exceeds ``max_kmh``.
     """
     located = dimension.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     start = located.select(F.col("station_id").alias("start_station_id"), F.col("x").alias("x1"), F.col("y").alias("y1"))
     end = located.select(F.col("station_id").alias("end_station_id"), F.col("x").alias("x2"), F.col("y").alias("y2"))
-    links = (trips.select("start_station_id", "end_station_id").distinct()
-             .join(start, "start_station_id").join(end, "end_station_id")
-             .select("start_station_id", "end_station_id",
-                     planar_distance(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("distance_m"))
-             .filter(F.col("distance_m") > 0))
+    distance = planar_distance(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
     speed = F.when(F.col("duration") > 0, F.col("distance_m") / F.col("duration") * 3.6)
-    return (trips.join(links, ["start_station_id", "end_station_id"])
+    return (trips.join(start, "start_station_id").join(end, "end_station_id")
+            .withColumn("distance_m", distance).filter(F.col("distance_m") > 0)
             .withColumn("speed_kmh", speed)
             .filter((F.col("duration") <= 0) | (F.col("speed_kmh") > max_kmh))
             .select("rental_id", "bike_id", "start_station_id", "end_station_id", "start_rental_date_time",

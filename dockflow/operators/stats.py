@@ -143,12 +143,16 @@ def approx_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def link_duration_stats(trips: DataFrame) -> DataFrame:
-    """Per directed link: trips and exact duration statistics in minutes and seconds."""
+    """Per directed link: trips and exact duration statistics in minutes and seconds.
+
+    Trips are first counted by link and duration, which leaves few rows for the median.
+    """
     minutes = F.col("duration") / 60
-    return (trips.groupBy("start_station_id", "end_station_id")
-            .agg(F.count(F.lit(1)).alias("n_trips"),
-                 F.avg(minutes).alias("mean_duration_min"),
-                 F.median(minutes).cast("double").alias("median_duration_min"),
+    counted = trips.groupBy("start_station_id", "end_station_id", "duration").agg(F.count(F.lit(1)).alias("k"))
+    return (counted.groupBy("start_station_id", "end_station_id")
+            .agg(F.sum("k").alias("n_trips"),
+                 (F.sum(minutes * F.col("k")) / F.sum("k")).alias("mean_duration_min"),
+                 F.percentile(minutes, F.lit(0.5), F.col("k")).alias("median_duration_min"),
                  F.min("duration").alias("min_duration_s"),
                  F.max("duration").alias("max_duration_s")))
 

@@ -71,7 +71,7 @@ def upsert_extracts(spark: SparkSession, lines: DataFrame, table_dir: str) -> Da
     every extract in ``lines`` is already loaded).
     """
     log = loaded_extracts(spark, table_dir)
-    fresh = lines.join(F.broadcast(log.select("source_file").distinct()), "source_file", "left_anti")
+    fresh = lines.join(log.select("source_file").distinct(), "source_file", "left_anti")
     if fresh.isEmpty():
         return read_trip_table(spark, table_dir)
     version = (current_version(spark, table_dir) or 0) + 1
