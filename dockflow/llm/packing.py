@@ -32,7 +32,9 @@ from dockflow.llm.storage import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id {id}, start long, length long, doc_tokens long, ids binary, worker int, rank long"
 #: Characters encoded at once, and words whose ids are kept.
-PART_CHARS, CACHED_WORDS = 1 << 20, 1 << 18
+PART_CHARS, CACHED_WORDS = 1 << 20, 1 << 17
+#: Token ids that a worker holds before it passes their pieces on.
+HELD_TOKENS = 1 << 19
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -85,8 +87,9 @@ def piece_length(left: int, capacity: int) -> int:
 def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, end_id: int, capacity: int) -> Iterator[pd.DataFrame]:
     encoder, ranks, worker = WordEncoder(ranks_file), Counter(), TaskContext.get().partitionId()
     end = array("I", [end_id]).tobytes()
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids", "worker", "rank"]
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             ids = encoder.ids(text or "") + end
             total, start = len(ids) // 4, 0
@@ -95,7 +98,12 @@ def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, end_id: int, capac
                 rows.append((doc_id, start, length, total, ids[4 * start:4 * (start + length)], worker, ranks[length]))
                 ranks[length] += 1
                 start += length
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids", "worker", "rank"])
+            held += total
+            if held >= HELD_TOKENS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def _first_fit(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
