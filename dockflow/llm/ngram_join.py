@@ -2,10 +2,9 @@
 
 A text's MinHash signature is a row of one-byte labels, dealt over several
 trees. In each tree the labels, read in order, are a path in a prefix trie, and
-texts that share a prefix are candidates. Matching starts with long prefixes. The
-similarities that the signatures show tell how many similar pairs such prefixes
-miss, and while that is more than the wanted recall allows, the prefix is
-shortened by one label. The candidates of the final length are then checked on
+texts that share a prefix are candidates. The prefix is the longest that finds a pair
+just similar enough with the wanted recall; pairs more alike are found more surely. So
+whether a pair is found doesn't depend on the other texts. Candidates are checked on
 their n-grams.
 
 Texts with fewer words than an n-gram have one n-gram, all their words. Null, empty
@@ -61,8 +60,13 @@ def prefix_recall(similarity: np.ndarray | float, depth: int) -> np.ndarray | fl
     return 1 - (1 - similarity ** depth) ** TREES
 
 
+def prefix_depth(similarity: float, recall: float) -> int:
+    """The most labels by which pairs of this similarity are found with this recall; with none, all texts meet."""
+    return next(depth for depth in range(LABELS, -1, -1) if prefix_recall(similarity, depth) >= recall)
+
+
 def _likely(block: pd.DataFrame, depth: int, similarity: float) -> pd.DataFrame | None:
-    """The rows of a block that by their signatures may have a partner, with the pairs found and expected."""
+    """The rows of a block that by their signatures may have a partner."""
     labels = np.frombuffer(b"".join(block["labels"]), "uint8").reshape(len(block), -1)
     agree = np.zeros((len(block), len(block)), "uint8")
     for column in labels.T:
@@ -70,20 +74,13 @@ def _likely(block: pd.DataFrame, depth: int, similarity: float) -> pd.DataFrame
     margin = 4 * math.sqrt(similarity * (1 - similarity) / labels.shape[1])
     first, second = np.nonzero((agree >= (similarity - margin) * labels.shape[1]) & candidate_pairs(block))
     prefixes = labels.reshape(len(block), TREES, LABELS)[:, :, :depth]
-    tree, wanted, found, expected = block["tree"].iat[0], np.zeros(len(block), bool), 0, 0.0
+    tree, wanted = block["tree"].iat[0], np.zeros(len(block), bool)
     for at in range(0, len(first), PAIRS):
         one, two = first[at:at + PAIRS], second[at:at + PAIRS]
         met = (prefixes[one] == prefixes[two]).all(axis=2)
         here = met[:, tree] & ~met[:, :tree].any(axis=1)  # a pair counts in the first tree in which it meets
         wanted[one[here]] = wanted[two[here]] = True
-        looks = agree[one[here], two[here]] / labels.shape[1]
-        looks = looks[looks >= similarity]
-        found, expected = found + len(looks), expected + (1 / prefix_recall(looks, depth)).sum()
-    if not wanted.any():
-        return None
-    rows = block[wanted].drop(columns="labels").assign(found=0, expected=0.0)
-    rows.iloc[0, -2:] = found, expected
-    return rows
+    return block[wanted].drop(columns="labels") if wanted.any() else None
 
 
 def _candidates(signatures: DataFrame, depth: int, similarity: float) -> DataFrame:
@@ -105,7 +102,7 @@ def _candidates(signatures: DataFrame, depth: int, similarity: float) -> DataFra
         if held:
             yield pd.concat(held)
 
-    schema = "id long, tree int, bucket long, low int, high int, side int, found long, expected double"
+    schema = "id long, tree int, bucket long, low int, high int, side int"
     return stored(dealt.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInPandas(work, schema), "similar-signatures")
 
 
@@ -159,14 +156,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lambda b: _signatures(b, length), SIGNATURES), "text-signatures")
     classes = stored(signed.groupBy("words").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"),
                                                  F.first("labels").alias("labels")), "text-classes")
-    depth = LABELS
-    while True:
-        candidates = _candidates(classes, depth, similarity)
-        found, expected = candidates.agg(F.sum("found"), F.sum("expected")).first()
-        if depth == 1 or not expected or found / expected >= recall:
-            break
-        depth -= 1
-    wanted = candidates.drop("found", "expected").join(classes.select("id", "weight", "labels"), "id").join(texts, "id")
+    depth = prefix_depth(similarity, recall)
+    wanted = _candidates(classes, depth, similarity).join(classes.select("id", "weight", "labels"), "id").join(texts, "id")
     links = stored(compare_blocks(wanted, lambda block: _verify(block, depth, length, similarity)), "text-links")
     groups = classes.join(link_summary(links), "id", "left").select(
         "words", F.col("id").alias("class_id"), (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
