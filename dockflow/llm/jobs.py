@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import (embedding_dedup, exact_dedup, language_id, line_dedup, mixing, ngram_join, packing, pitman_yor,
-                          toxicity, warc)
+from dockflow.llm import (embedding_dedup, exact_dedup, fill_middle, language_id, line_dedup, mixing, ngram_join, packing,
+                          pitman_yor, quality_rules, toxicity, warc)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -76,3 +76,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document under a language model of the corpus."""
     return pitman_yor.score_corpus(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in every document, which of them it fails, and whether it stays."""
+    return quality_rules.judge_documents(table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle text, and of the document restored from it."""
+    texts = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_middle.restored_text(F.col("form"), F.col("output"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
