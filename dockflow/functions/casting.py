@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 
 # The only accepted timestamp text: 'yyyy-MM-dd HH:mm:ss'.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-# Decimal numbers only: a plain cast also takes type suffixes (12d), hexadecimal text and Infinity.
-NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# Decimal numbers and infinity: a plain cast also takes type suffixes (12d) and hexadecimal text.
+NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|(?i:inf(inity)?)) *\z"
 
 
 def to_int_id(c: Column) -> Column:
     """Id text to a 32-bit int through double: '12', '12.0' and '12.7' give 12.
 
-    Values outside the int range, and text that is not a number, give NULL.
+    Values outside the int range, infinity included, and text that is not a number give NULL.
     """
     return to_double(c).try_cast("int")
 
 
 def to_double(c: Column) -> Column:
-    """Decimal number text to a finite double; anything else is NULL."""
-    value = F.when(c.rlike(NUMBER_TEXT_PATTERN), c.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    """Decimal number text, or 'Infinity', to a double; anything else is NULL."""
+    return F.when(c.rlike(NUMBER_TEXT_PATTERN), c.try_cast("double"))
 
 
 def to_timestamp_ntz(c: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.geo import wkt_point
+from dockflow.sources.tables import CSV_OPTIONS
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -26,10 +27,7 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> str:
     order, and leaves the aggregation below it fully parallel.
     """
     out = df.coalesce(1) if single_file else df
-    # Names may keep meaningful outer blanks (tabs, non-breaking spaces); the CSV writer would trim them.
-    (out.write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -7,6 +7,7 @@ them from the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,10 @@ BUILDINGS_SCHEMA = T.StructType([
     ])), True),
 ])
 
+# Quotes within a value are doubled, as other CSV tools write and read them, and outer blanks of names are kept.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Coordinate systems a layer may arrive in: WGS84 degrees or British National Grid metres.
 ACCEPTED_CRS = {"EPSG:4326", "EPSG:27700"}
 
@@ -66,41 +71,63 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv") or "*.csv" in path
 
 
-def _csv_layouts(spark: SparkSession, path: str) -> list[list[str]]:
-    """The CSV files of a path, grouped by their header line."""
-    lines = spark.read.text(path).select(F.col("value").alias("header"), F.col("_metadata.file_path").alias("file"))
-    names = F.split(F.regexp_replace("header", '["\ufeff ]', ""), ",")
-    headers = lines.filter(F.array_contains(names, "rental_id") & F.array_contains(names, "start_rental_date_time"))
-    return [sorted(row["files"]) for row in
-            headers.groupBy("header").agg(F.collect_set("file").alias("files")).orderBy("header").collect()]
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a path, found without reading them."""
+    return sorted(row.path for row in spark.read.format("binaryFile").load(path).select("path").collect())
+
+
+def csv_layouts(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files grouped by their column names in order.
+
+    Spark's CSV source reads only a file's first line to learn its columns; several files are asked at once.
+    """
+    def columns(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**CSV_OPTIONS).csv(file).columns)
+
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, names in zip(files, pool.map(columns, files)):
+            layouts.setdefault(names, []).append(file)
+    return layouts
 
 
-def _read_csv_layout(spark: SparkSession, files: list[str]) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
-    if "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    return raw.select(*[F.col(c).cast("string") for c in RENTALS_SCHEMA.fieldNames()])
+def read_csv_extracts(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Raw trip extract lines of CSV files whose columns may stand in any order.
+
+    Every column is matched by each file's own header and stays text. A file that lacks one of the nine trip columns,
+    and a line that doesn't have as many fields as its header, raise an error instead of losing or shifting values.
+    """
+    scans = []
+    for names, group in sorted(csv_layouts(spark, files).items()):
+        missing = [name for name in TRIP_COLUMNS if name not in names]
+        if missing:
+            raise ValueError(f"extract {group[0]} lacks the column(s) {', '.join(missing)}")
+        schema = T.StructType([T.StructField(name, T.StringType(), True) for name in names])
+        lines = spark.read.schema(schema).options(mode="FAILFAST", **CSV_OPTIONS).csv(group)
+        if "source_file" not in names:
+            # Spark names files as in a URL, where '+' stands for itself.
+            lines = lines.withColumn("source_file", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+        scans.append(lines.select(*RENTALS_SCHEMA.fieldNames()))
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], RENTALS_SCHEMA)
 
 
 def read_rentals(spark: SparkSession, path: str) -> DataFrame:
     """Raw trip extract lines, every column as text.
 
     Parquet is read with the explicit all-text schema, which selects the
-    columns by name. CSV extracts (one file, a pattern, or a folder whose name
-    ends in ``.csv``) may have their columns in any order: each header layout is
-    a scan of its own, selected by name. ``source_file`` is the name of the file
-    that delivered the line when the files lack that column.
+    columns by name. CSV extracts are one file, a pattern, or a folder whose name
+    ends in ``.csv``; see :func:`read_csv_extracts`. ``source_file`` is the name of
+    the file that delivered the line when the files lack that column.
     """
     if _is_csv(path):
-        scans = [_read_csv_layout(spark, files) for files in _csv_layouts(spark, path)]
-        return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], RENTALS_SCHEMA)
+        return read_csv_extracts(spark, csv_files(spark, path))
     return spark.read.schema(RENTALS_SCHEMA).parquet(path)
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """The docking-station list; ``line_no`` keeps the file order."""
     if _is_csv(path):
-        raw = spark.read.option("header", True).csv(path)
+        raw = spark.read.options(**CSV_OPTIONS).csv(path)
         if "line_no" not in raw.columns:
             # File order captured at the scan, before any shuffle.
             raw = raw.withColumn("line_no", F.monotonically_increasing_id() + 1)

@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import utc_instant
-from dockflow.operators.cleaning import clean_trips, trip_quarantine
-from dockflow.sources.tables import RENTALS_SCHEMA
+from dockflow.operators.cleaning import clean_trips, trip_quarantine, typed_value
+from dockflow.sources.tables import RENTALS_SCHEMA, read_csv_extracts
+
+
+# What Spark's file listing source gives for each file; the content is read only if a query asks for it.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,6 +32,23 @@ def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
+def run_csv_intake_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, files_per_batch: int = 64):
+    """Land CSV extracts, each with its columns in any order, in one raw trip table (see :func:`read_batches`).
+
+    The stream carries only the names of new files. Each batch then reads its files by their own headers, so a file
+    that lacks a trip column stops the stream and is tried again after a restart.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        files = [row.path for row in batch.collect()]  # at most files_per_batch names
+        read_csv_extracts(batch.sparkSession, files).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+
+    arrivals = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+                .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+                .load(landing_dir).select("path"))
+    return _run(arrivals.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), available_now)
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -101,6 +122,47 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+BIKE_LINE = ["start_rental_date_time", "end_rental_date_time", "end_station_id", "start_station_id"]
+
+
+def bike_positions(latest: DataFrame) -> DataFrame:
+    """Where each bike is, from its latest rental line (bike_id and ``BIKE_LINE``).
+
+    A docked bike stands at the line's end station since its end time, which is NULL if it wasn't readable. A bike that
+    was never docked is out since the start time, last seen at the start station.
+    """
+    docked = F.col("end_station_id").isNotNull()
+    return latest.select("bike_id", F.when(docked, "docked").otherwise("out").alias("status"),
+                         F.coalesce("end_station_id", "start_station_id").alias("station_id"),
+                         F.when(docked, F.col("end_rental_date_time")).otherwise(F.col("start_rental_date_time")).alias("since"))
+
+
+def run_bike_positions_stream(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str,
+                              available_now: bool = True, files_per_batch: int = 1):
+    """Keep every bike's latest rental line as extracts arrive; :func:`bike_positions_table` reads the result.
+
+    The state holds one line per bike: the one with the latest start time, then the latest end time, the greatest end
+    station and the greatest start station, NULL being lowest. A maximum doesn't depend on the order of arrival, so
+    late and repeated lines do no harm.
+    """
+    lines = extract_stream(spark, landing_dir, files_per_batch).select(
+        *[typed_value(name).alias(name) for name in ["bike_id", *BIKE_LINE]])
+    usable = lines.dropna(subset=["bike_id", "start_station_id", "start_rental_date_time"])
+    latest = usable.groupBy("bike_id").agg(F.max(F.struct(*BIKE_LINE)).alias("line")).select("bike_id", "line.*")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id))
+
+    writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    return _run(writer, available_now)
+
+
+def bike_positions_table(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Every bike's latest known place: bike_id, status ('docked' or 'out'), station_id and since."""
+    return bike_positions(latest_rows(spark, changes_dir, ["bike_id"]))
+
+
 def event_time_utc(ts: Column) -> Column:
     """Spark's event-time type for a zone-less timestamp (its wall clock read as UTC).
 
@@ -118,7 +180,7 @@ def latest_rows(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataF
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-DAILY_SCHEMA = "start_day date, n_trips long, n_dropped long, newest timestamp_ntz, batch_id long"
+DAILY_SCHEMA = "start_day date, n_trips long, n_dropped long, newest timestamp_ntz"
 
 
 def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
@@ -127,21 +189,24 @@ def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, cha
 
     The watermark of an extract is the greatest start time of the earlier ones
     minus ``delay``. Each batch writes its counts of admitted and dropped lines
-    by day with the newest start time among them, so what it wrote is all that
-    later batches need; a batch replayed after a failure replaces its own rows.
+    by day, and in a row without a day the greatest start time so far, so it needs
+    to read only the batch before it. A batch replayed after a failure replaces its
+    own rows.
     """
     cleaned = clean_trips(extract_stream(spark, landing_dir)).select("start_day", "start_rental_date_time")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        start, late = F.col("start_rental_date_time"), F.lit(False)
+        start, newest = F.col("start_rental_date_time"), None
         if batch_id > 0:
-            earlier = batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(changes_dir).filter(F.col("batch_id") < batch_id)
-            newest = earlier.agg(F.max("newest")).first()[0]
-            if newest is not None:
-                late = start < F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
-        (batch.groupBy("start_day").agg(F.count_if(~late).alias("n_trips"), F.count_if(late).alias("n_dropped"),
-                                        F.max(start).alias("newest"))
-         .write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id)))
+            before = batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(_batch_path(changes_dir, batch_id - 1))
+            # As text: a Python time would pass through the session's time zone.
+            newest = before.agg(F.max("newest").cast("string")).first()[0]
+        so_far = F.lit(newest).cast("timestamp_ntz")
+        late = F.coalesce(start < so_far - F.expr(f"INTERVAL {delay}"), F.lit(False))
+        counts = batch.groupBy("start_day").agg(F.count_if(~late).alias("n_trips"), F.count_if(late).alias("n_dropped"),
+                                                F.max(start).alias("newest"))
+        mark = batch.sparkSession.range(1).select(F.lit(None).cast("date"), F.lit(0).cast("long"), F.lit(0).cast("long"), so_far)
+        counts.union(mark).coalesce(1).write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id))
 
     writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
@@ -149,7 +214,7 @@ def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, cha
 
 def daily_counts_table(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Daily admitted and dropped counts over all batches of the watermark job."""
-    return (spark.read.schema(DAILY_SCHEMA).parquet(changes_dir).groupBy("start_day")
+    return (spark.read.schema(DAILY_SCHEMA).parquet(changes_dir).filter("start_day IS NOT NULL").groupBy("start_day")
             .agg(F.sum("n_trips").alias("n_trips"), F.sum("n_dropped").alias("n_dropped")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.geo import wkt_point
 from dockflow.plans.trip_reports import raw_rentals
 from dockflow.sources.sinks import write_geo_table, write_report, write_table
-from dockflow.sources.tables import RENTALS_SCHEMA, read_rentals, read_stations, table_path
+from dockflow.sources.tables import CSV_OPTIONS, RENTALS_SCHEMA, read_rentals, read_stations, table_path
 from tests.frames import compare_frames
 
 
@@ -19,9 +19,7 @@ def test_csv_extracts_read_by_name_whatever_the_column_order(spark, odd):
     folder = tempfile.mkdtemp(prefix="extracts-")
     shuffled = list(reversed(RENTALS_SCHEMA.fieldNames()))
     # Keep the outer blanks of names when writing the test files (the CSV writer trims by default).
-    (raw.select(*shuffled).coalesce(1).write.option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(folder, mode="overwrite"))
+    raw.select(*shuffled).coalesce(1).write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
     got = read_rentals(spark, os.path.join(folder, "*.csv"))
     assert got.columns == RENTALS_SCHEMA.fieldNames()
     assert compare_frames(got.toPandas(), raw.toPandas()) == []
