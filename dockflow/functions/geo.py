@@ -31,6 +31,9 @@ GRID_F0 = 0.9996012717
 GRID_LAT0, GRID_LON0 = 49.0, -2.0
 GRID_E0, GRID_N0 = 400000.0, -100000.0
 
+# Radius of the sphere for great-circle distances.
+EARTH_RADIUS_M = 6_371_000.0
+
 BUFFER_RADIUS_M = 200.0
 # Segments per quarter circle of a buffer polygon; 5 gives a regular 20-gon.
 BUFFER_QUAD_SEGS = 5
@@ -178,3 +181,16 @@ def buffer_ring(x: Column, y: Column, radius: float = BUFFER_RADIUS_M, quad_segs
 def wkt_point(x: Column, y: Column) -> Column:
     """Projected point as WKT text with three decimals, NULL when x or y is NULL."""
     return F.when(x.isNotNull() & y.isNotNull(), F.format_string("POINT (%.3f %.3f)", x, y))
+
+
+def on_sphere(lon: Column, lat: Column, radius: float = EARTH_RADIUS_M) -> Column:
+    """A point of the sphere as a struct of x, y and z in metres, for distances and grids that need no map projection."""
+    level = F.cos(F.radians(lat)) * radius
+    return F.struct((level * F.cos(F.radians(lon))).alias("x"), (level * F.sin(F.radians(lon))).alias("y"),
+                    (F.sin(F.radians(lat)) * radius).alias("z"))
+
+
+def great_circle(a: Column, b: Column, radius: float = EARTH_RADIUS_M) -> Column:
+    """Metres along the sphere between two ``on_sphere`` points."""
+    chord = F.sqrt(sum(((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in ("x", "y", "z")), F.lit(0.0)))
+    return 2 * radius * F.asin(F.least(chord / (2 * radius), F.lit(1.0)))

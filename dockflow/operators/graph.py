@@ -22,7 +22,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """Write a round's table to the shared checkpoint folder and read it back.
 
     A checkpoint keeps the size that Spark estimated for it, and estimates of
@@ -94,7 +94,7 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
             .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
 
 
-def _propagate_min(vertices: DataFrame, links: DataFrame) -> DataFrame:
+def propagate_min(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Spread the smallest label along ``links`` (src -> dst) until no label changes.
 
     ``vertices`` has ``id, label``, each label once; links only join vertices
@@ -104,7 +104,7 @@ def _propagate_min(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """
     # Labels only ever decrease, so an unchanged sum means no label changed.
     label_sum = F.sum(F.col("label").cast("decimal(38,0)"))
-    labels = _stored(vertices.select("id", F.col("label").alias("name"), "label"))
+    labels = stored(vertices.select("id", F.col("label").alias("name"), "label"))
     total = labels.agg(label_sum).first()[0]
     while True:
         linked = (links.join(labels, links["src"] == labels["id"])
@@ -112,7 +112,7 @@ def _propagate_min(vertices: DataFrame, links: DataFrame) -> DataFrame:
         named = labels.select("name", F.col("label").alias("further"))
         leaps = (labels.select("id", F.col("label").alias("name")).join(named, "name")
                  .select("id", F.lit(None).alias("name"), F.col("further").alias("label")))
-        labels = _stored(labels.unionByName(linked).unionByName(leaps).groupBy("id")
+        labels = stored(labels.unionByName(linked).unionByName(leaps).groupBy("id")
                              .agg(F.max("name").alias("name"), F.min("label").alias("label")))
         updated_total = labels.agg(label_sum).first()[0]
         if updated_total == total:
@@ -124,7 +124,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """Component of each vertex ignoring direction: the smallest id it connects to."""
     links = edges_without_loops(edges).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = _propagate_min(station_vertices(edges).select("id", F.col("id").alias("label")), _stored(both))
+    labels = propagate_min(station_vertices(edges).select("id", F.col("id").alias("label")), stored(both))
     return labels.select("id", F.col("label").alias("component"))
 
 
@@ -138,7 +138,7 @@ class RanksNotConverged(RuntimeError):
 
 def _links_among(links: DataFrame, vertices: DataFrame) -> DataFrame:
     """The links whose two ends are both in ``vertices``."""
-    return _stored(links.join(vertices.select(F.col("id").alias("src")), "src", "left_semi")
+    return stored(links.join(vertices.select(F.col("id").alias("src")), "src", "left_semi")
                        .join(vertices.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst"))
 
 
@@ -146,7 +146,7 @@ def _trim_dead_ends(vertices: DataFrame, links: DataFrame) -> tuple[DataFrame, D
     """The vertices and links left when those without a link in or a link out are removed until none is left."""
     left = vertices.count()
     while left:
-        kept = _stored(links.select(F.col("src").alias("id")).distinct()
+        kept = stored(links.select(F.col("src").alias("id")).distinct()
                            .join(links.select(F.col("dst").alias("id")), "id", "left_semi"))
         before, left = left, kept.count()
         vertices = kept
@@ -168,31 +168,31 @@ def strong_components(edges: DataFrame, max_iter: int = 10) -> DataFrame:
     order of ids along a chain. ``max_iter`` bounds the rounds; if vertices
     remain after that the job fails rather than return partial labels.
     """
-    links = _stored(edges_without_loops(edges).select("src", "dst").distinct())
-    remaining = _stored(station_vertices(edges))
+    links = stored(edges_without_loops(edges).select("src", "dst").distinct())
+    remaining = stored(station_vertices(edges))
     components = remaining.limit(0).select("id", F.col("id").alias("component"))
     hashed = F.xxhash64("id")
     for rounds_left in range(max_iter, -1, -1):
         core, links = _trim_dead_ends(remaining, links)
         alone = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("component"))
-        components = _stored(components.unionByName(alone))
+        components = stored(components.unionByName(alone))
         if core.isEmpty():
             return components
         if not rounds_left:
             break
-        labels = _propagate_min(core.select("id", hashed.alias("label")), links)
-        links = _stored(links.join(labels.select(F.col("id").alias("src"), F.col("label").alias("from")), "src")
+        labels = propagate_min(core.select("id", hashed.alias("label")), links)
+        links = stored(links.join(labels.select(F.col("id").alias("src"), F.col("label").alias("from")), "src")
                             .join(labels.select(F.col("id").alias("dst"), F.col("label").alias("to")), "dst")
                             .filter(F.col("from") == F.col("to")).select("src", "dst"))
-        reached = frontier = _stored(labels.filter(F.col("label") == hashed))
+        reached = frontier = stored(labels.filter(F.col("label") == hashed))
         while not frontier.isEmpty():
-            frontier = _stored(links.join(frontier, links["dst"] == frontier["id"])
+            frontier = stored(links.join(frontier, links["dst"] == frontier["id"])
                                    .select(links["src"].alias("id"), "label").distinct()
                                    .join(reached, "id", "left_anti"))
-            reached = _stored(reached.unionByName(frontier))
+            reached = stored(reached.unionByName(frontier))
         smallest = reached.groupBy("label").agg(F.min("id").alias("component"))
         components = components.unionByName(reached.join(smallest, "label").select("id", "component"))
-        remaining = _stored(core.join(reached, "id", "left_anti"))
+        remaining = stored(core.join(reached, "id", "left_anti"))
         links = _links_among(links, remaining)
     raise ComponentsNotConverged(f"strongly connected components not final after {max_iter} rounds")
 

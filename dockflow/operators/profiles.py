@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.calendar import DAY_PART_LABELS
 from dockflow.functions.categories import CATEGORY_LABELS
 from dockflow.operators.cleaning import over_clean_trips
+from dockflow.operators.stats import pearson
 from dockflow.functions.geo_sql import bng_sql
 
 DIMENSION_COLUMNS = ["station_id", "station_name", "longitude", "latitude", "geometry"]
@@ -84,6 +86,30 @@ def station_poi_profile(pairs: DataFrame, trips: DataFrame, side: str) -> DataFr
     return pivoted.join(modes, pivoted["station_id"] == modes[sid].cast("long"), "left")
 
 
+def poi_demand_correlation(pairs: DataFrame, trips: DataFrame, dimension: DataFrame) -> DataFrame:
+    """How the number of nearby POIs of each category goes with the share of departures in each day-part.
+
+    Pearson's correlation over the listed stations where trips start, each weighing the same; NULL when either side is
+    the same at all of them. Every category and day-part has a row, also those that the data lack.
+    """
+    nearby = pairs.groupBy("station_id").pivot("building_category", CATEGORY_LABELS).count()
+    starts = (trips.groupBy(F.col("start_station_id").cast("long").alias("station_id"))
+              .pivot("start_time_of_day", DAY_PART_LABELS).count())
+    departures = sum((F.coalesce(F.col(part), F.lit(0)) for part in DAY_PART_LABELS), F.lit(0))
+    stations = (dimension.filter("x IS NOT NULL AND y IS NOT NULL").select("station_id")
+                .join(starts, "station_id").join(nearby, "station_id", "left").na.fill(0)
+                .withColumns({part: F.col(part) / departures for part in DAY_PART_LABELS}))
+
+    def correlation(category: str, part: str):
+        varies = [F.min(F.col(c)) < F.max(F.col(c)) for c in (category, part)]
+        return F.when(varies[0] & varies[1], pearson(F.col(category), F.col(part)))
+
+    rows = [F.struct(F.lit(category).alias("building_category"), F.lit(part).alias("start_time_of_day"),
+                     correlation(category, part).alias("correlation"), F.count(F.lit(1)).alias("n_stations"))
+            for category in CATEGORY_LABELS for part in DAY_PART_LABELS]
+    return stations.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 # DuckDB SQL for the trip-side profiles, over a view named ``rentals``.
 def _mode_sql(side: str) -> str:
     return over_clean_trips(f"""

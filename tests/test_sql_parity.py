@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import compare_with_sql
-from dockflow.operators import cleaning, demand, fleet, graph, layers, profiles, quality, spatial, stats
-from dockflow.plans import graph_reports, station_reports, trip_reports, trip_upsert
+from dockflow.operators import cleaning, demand, fleet, graph, layers, planning, profiles, quality, spatial, stats
+from dockflow.plans import graph_reports, planning_reports, station_reports, trip_reports, trip_upsert
 
 CASES = {
     "clean_trips": (trip_reports.clean_trips, cleaning.CLEAN_TRIPS_TABLE_SQL),
@@ -52,6 +52,8 @@ CASES = {
     "duration_hour_fit": (trip_reports.duration_hour_fit, stats.DURATION_HOUR_FIT_SQL),
     "bike_usage": (trip_reports.bike_usage, fleet.BIKE_USAGE_SQL),
     "bike_relocations": (trip_reports.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
+    "station_stock_needs": (planning_reports.station_stock_needs, planning.STATION_STOCK_NEEDS_SQL),
+    "bikes_in_use": (planning_reports.bikes_in_use, planning.BIKES_IN_USE_SQL),
     "trip_upsert": (trip_reports.trip_upsert, trip_upsert.TRIP_UPSERT_SQL),
     "station_null_columns": (station_reports.station_null_columns, layers.STATION_NULL_COLUMNS_SQL),
     "station_uniqueness": (station_reports.station_uniqueness, layers.STATION_UNIQUENESS_SQL),
