@@ -13,6 +13,7 @@ result.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ FEATURES, SAMPLE = 1 << 15, 1500
 #: Learning rate, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.02, 0.01
 EPOCHS, HELD_BACK = 4, 5
-_LETTER = np.array([chr(code).isalpha() for code in range(1 << 16)])
+_LETTER = np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
 
 
 def letter_ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -39,7 +40,7 @@ def letter_ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.nd
     All but letters counts as a gap, and each text is followed by two gaps, so no n-gram spans two texts.
     """
     codes = np.frombuffer("".join(text.lower() + "  " for text in texts).encode("utf-32-le"), "<u4")
-    letter = _LETTER[np.minimum(codes, len(_LETTER) - 1)] | (codes >= len(_LETTER))
+    letter = _LETTER[codes]
     codes = np.where(letter, codes, 32).astype("uint32")
     starts = np.cumsum([0, *[len(text.lower()) + 2 for text in texts[:-1]]])
     after = np.concatenate([codes[1:], [32, 32]]).astype("uint32")
@@ -153,7 +154,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     idf = np.log((1 + frequencies.get(-1, 0)) / (1 + counts)) * scale
     sizes = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).withColumnRenamed("lang", "of"), "languages")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    chosen = rows.join(sizes, F.col("lang") == F.col("of")).filter(place < F.lit(float(sample << 30)) / F.col("texts"))
+    # A text comes once, however many copies it has.
+    chosen = (rows.join(sizes, F.col("lang") == F.col("of")).filter(place < F.lit(float(sample << 30)) / F.col("texts"))
+              .dropDuplicates(["text", "lang"]))
     fitted = chosen.select("text", "lang", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(HELD_BACK)).alias("part")).mapInPandas(
         _sparse, "part long, lang string, features binary, shares binary").toPandas()
     fitted = fitted.sort_values(["lang", "features"], kind="stable").reset_index(drop=True)

@@ -3,6 +3,7 @@
 Every document has a fixed hash. A source that must give only a part of its
 words gives the documents whose hash lies below a threshold; a source that must
 give more than it has repeats all its documents and adds that part once more.
+The document at the threshold gives only the first words that are still needed.
 The threshold comes from histograms of words by hash bucket: the first covers
 the whole source, each further one only the bucket in which the budget runs
 out. No document is sorted, and a larger budget always keeps what a smaller one
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from dockflow.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Between a word and the blank after it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: Each histogram splits a hash range into 2**BITS buckets; LEVELS of them locate a threshold.
 BITS, LEVELS = 10, 3
 
@@ -64,6 +67,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (1, 2, 3), max_
 def source_shares(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """How to take each source: ``repeats`` of every document, and one more of those below ``threshold``.
 
+    Documents at the threshold have ``words`` words, of which ``left`` are still needed.
     ``sizes`` has source, size and prefix (from :func:`hash_prefix`), one row per document.
     """
     totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-totals")
@@ -91,14 +95,22 @@ def source_shares(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_re
             F.coalesce("edge.bucket", F.shiftleft("range", BITS)).alias("range"),
             F.coalesce("edge.words", F.lit(0)).alias("words"))
         shares = stored(shares, f"source-shares-{level}")
-    closer = (F.col("left") * 2 >= F.col("words")) & (F.col("words") > 0)
-    return shares.select("source", "source_size", "target", "repeats",
-                         (F.col("range") + closer.cast("long")).alias("threshold"))
+    return shares.withColumnRenamed("range", "threshold")
 
 
-def copies(prefix: Column) -> Column:
-    """How often the mix takes a document, beside the columns of :func:`source_shares`."""
-    return F.col("repeats") + (prefix < F.col("threshold")).cast("long")
+def taken_copies(share: Column, prefix: Column, size: Column) -> tuple[Column, Column]:
+    """How often the mix takes a document whole, and how many of its first words it adds.
+
+    ``share`` is the source's row of :func:`source_shares`. Should documents share a threshold, each gives its part.
+    """
+    whole = share["repeats"] + (prefix < share["threshold"]).cast("long")
+    part = F.when((prefix == share["threshold"]) & (share["words"] > 0), F.floor(size * share["left"] / share["words"]))
+    return whole, F.coalesce(part, F.lit(0))
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its word number ``count``."""
+    return F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), count.cast("int")), "")
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -108,18 +120,27 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                word_count(F.col(text_col)).alias("size"),
                                hash_prefix(F.col(id_col)).alias("prefix")), "document-sizes")
     shares = source_shares(sizes.withColumnRenamed("doc_source", "source"), weights, max_repeats)
+    whole, part = taken_copies(F.struct(*shares.columns), F.col("prefix"), F.col("size"))
     return sizes.join(shares, F.col("doc_source").eqNullSafe(F.col("source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("prefix"))).alias("taken"), "source")
+        "doc_id", "size", "source_size", "target", (F.col("size") * whole + part).alias("taken"), "source")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """The mixed documents: rows the mix leaves out are gone, repeated ones occur as often as it takes them."""
+    """The mixed documents: rows the mix leaves out are gone, repeated ones occur as often as it takes them.
+
+    The text of the document at a source's threshold ends after the words that were still needed.
+    """
     sizes = stored(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                                hash_prefix(F.col(id_col)).alias("prefix")), "document-sizes")
     shares = source_shares(sizes, weights, max_repeats)
-    plan = shares.select(F.struct("source", "repeats", "threshold").alias("__mix"))
-    times = F.col("__mix.repeats") + (hash_prefix(F.col(id_col)) < F.col("__mix.threshold")).cast("long")
-    return (docs.join(plan, docs[source_col].eqNullSafe(F.col("__mix.source")))
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1)).cast("int"))))
-            .filter(times > 0).select(*[docs[c] for c in docs.columns]))
+    plan = shares.select(F.struct(*shares.columns).alias("__mix"))
+    # Only texts at a threshold are counted again.
+    size = F.when(hash_prefix(F.col(id_col)) == F.col("__mix.threshold"), word_count(F.col(text_col)))
+    whole, part = taken_copies(F.col("__mix"), hash_prefix(F.col(id_col)), size)
+    planned = (docs.join(plan, docs[source_col].eqNullSafe(F.col("__mix.source")))
+               .select(*[docs[c] for c in docs.columns], whole.alias("__whole"), part.alias("__part")))
+    times = F.col("__whole") + (F.col("__part") > 0).cast("long")
+    text = F.when(F.col("__copy") <= F.col("__whole"), F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("__part")))
+    return (planned.filter(times > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), times)))
+            .withColumn(text_col, text).select(*docs.columns))

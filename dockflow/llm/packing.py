@@ -35,6 +35,8 @@ PIECES = "doc_id {id}, start long, length long, doc_tokens long, ids binary, wor
 PART_CHARS, CACHED_WORDS = 1 << 20, 1 << 17
 #: Token ids that a worker holds before it passes their pieces on.
 HELD_TOKENS = 1 << 19
+#: Tokens that the tokenizer finds in a text before it splits it into words.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -62,6 +64,10 @@ class WordEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        """All ids of a text; special tokens in it have their own."""
+        for token, number in SPECIAL_TOKENS.items():
+            if token in text:
+                return array("I", [number]).tobytes().join(map(self.ids, text.split(token)))
         out, at = [], 0
         while at < len(text):
             cut = BETWEEN_WORDS.search(text, at + PART_CHARS)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dockflow.llm import jobs, language_id, mixing, packing, pitman_yor, toxicity, warc
@@ -20,25 +21,28 @@ def test_source_targets_share_by_weight_up_to_three_times(spark):
     assert targets == pytest.approx({"a": 145, "b": 30, "c": 435, None: 0})
 
 
-def test_mix_comes_near_its_targets(corpus, prose):
+def test_mix_meets_its_targets_to_the_word(corpus, prose):
     docs = corpus([(i, prose(i, 20 + i % 30), None, "abc"[i % 3] if i % 10 else None) for i in range(900)]
                   + [(None, None, None, None), (901, "", None, "a")])
     rows = mixing.mix_report(docs).collect()
     assert len(rows) == 902 and all(0 <= row.taken <= 3 * row.size for row in rows)
     for source in ("a", "b", "c", None):
         own = [row for row in rows if row.source == source]
-        assert abs(sum(row.taken for row in own) - own[0].target) <= 50
+        assert abs(sum(row.taken for row in own) - own[0].target) <= 1
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    assert mixed.select(mixing.word_count(mixed.text).alias("n")).groupBy().sum().first()[0] == sum(r.taken for r in rows)
+    taken = {row.doc_id: row.taken for row in rows if row.taken}
+    counted = mixed.groupBy("doc_id").agg(F.sum(mixing.word_count(mixed.text)))
+    assert {doc_id: words for doc_id, words in counted.collect() if words} == taken
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    assert all((texts[row.doc_id] or "").startswith(row.text or "") for row in mixed.collect())
     assert mixing.mix_report(corpus([])).count() == 0
 
 
 def test_packing_keeps_every_token_once_in_full_sequences(corpus, prose):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " a  b\n\n c ", "it's <|endoftext|>  x", "é" * 50] + [prose(i, 10 + 37 * i) for i in range(60)]
+    texts = [None, "", " a  b\n\n c ", "<|endoftext|><|endoftext|> a ", "a <|endoftext|> b <|endoftext", "it's <|endoftext|>  x", "é" * 50] + [prose(i, 10 + 37 * i) for i in range(60)]
     docs = corpus([(i, t, None, None) for i, t in enumerate(texts)])
     pieces = packing.pack_documents(docs, jobs.vocabulary()).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
@@ -79,6 +83,8 @@ def test_languages_of_held_out_texts(corpus):
     truth = {row[0]: next((k for k, v in words.items() if row[1] and row[1].split()[0] in v.split()), "und") for row in rows}
     assert all(row.lang_pred == truth[row.doc_id] and 0 <= row.score <= 1 for row in got)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in got if row.doc_id is not None)
+    emoji = corpus([*rows[:60], (None, "\U0001f600 \U0001f4a9", None, None), (None, "\U00010400", None, None)])
+    assert [row.lang_pred == "und" for row in language_id.predict_languages(emoji).filter("doc_id IS NULL").collect()] == [True, False]
     assert {row.lang_pred for row in language_id.predict_languages(corpus([(1, "abc", None, None)])).collect()} == {"und"}
 
 
