@@ -7,6 +7,7 @@ back as the next stage's documents. All stages but the last keep the documents'
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.llm import exact_dedup, jobs, language_id, mixing, ngram_join, packing
 from dockflow.llm.storage import stored
@@ -16,10 +17,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in no known language."""
-    guessed = language_id.identify(docs, language_id.train(docs))
+    """Drop documents without letters (null and empty texts too) or in no known language."""
+    guessed = language_id.identify(docs.select("text", F.struct("*").alias("document")), language_id.train(docs))
     known = (guessed["lang_pred"] != language_id.UNKNOWN) & (guessed["lang_score"] >= MIN_LANGUAGE_SCORE)
-    return guessed.filter(known).select(*docs.columns)
+    return guessed.filter(known).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
