@@ -1,6 +1,7 @@
 """Demand reports over cleaned trips: rankings, shares and daily series.
 
-Every report is one aggregation over the trip table. Aggregations run with
+Every report is one aggregation over the trip table, or over a smaller table of
+trips counted by the columns it needs (see :func:`counted`). Aggregations run with
 map-side partial aggregation, so even a station holding a large share of all
 trips leaves only one partial row per task before the shuffle. Shares divide
 by a window total taken over the few grouped rows, not by a second pass over
@@ -10,19 +11,29 @@ bounded per-partition top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators.cleaning import over_clean_trips
 
 
+def counted(trips: DataFrame, *columns: str) -> DataFrame:
+    """Trips counted by some of their columns; reports over these columns read it as they read the trips."""
+    return trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_trips"))
+
+
+def trip_count(trips: DataFrame) -> Column:
+    """The number of trips in a group of trips or of counted trips."""
+    return F.sum("n_trips") if "n_trips" in trips.columns else F.count(F.lit(1))
+
+
 def top_links(trips: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` busiest directed station pairs, labelled '<start>-<end>'.
 
     Round trips count as links. Ties break by ascending start id, then end
     id, compared as numbers rather than as the label.
     """
-    counts = trips.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("link_cnt"))
+    counts = trips.groupBy("start_station_id", "end_station_id").agg(trip_count(trips).alias("link_cnt"))
     top = counts.orderBy(F.desc("link_cnt"), "start_station_id", "end_station_id").limit(n)
     return top.select(
         "link_cnt",
@@ -38,13 +49,13 @@ def top_stations(trips: DataFrame, side: str, n: int = 30) -> DataFrame:
     """
     name = f"{side}_station_name"
     cnt = f"{side}_station_cnt"
-    return (trips.groupBy(name).agg(F.count(F.lit(1)).alias(cnt))
+    return (trips.groupBy(name).agg(trip_count(trips).alias(cnt))
             .orderBy(F.desc(cnt), name).limit(n).select(cnt, name))
 
 
 def share_of_trips(trips: DataFrame, column: str, share_name: str) -> DataFrame:
     """Trip count and share of all trips per value of ``column``, largest first."""
-    counts = trips.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    counts = trips.groupBy(column).agg(trip_count(trips).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return (counts.withColumn(share_name, F.col("count") / total)
             .orderBy(F.desc(share_name), column))
@@ -67,7 +78,7 @@ def month_frequency(trips: DataFrame) -> DataFrame:
 
 def daily_trip_counts(trips: DataFrame) -> DataFrame:
     """Trips per start date, oldest first; days without trips are absent."""
-    return (trips.groupBy("start_day").agg(F.count(F.lit(1)).alias("start_day_cnt"))
+    return (trips.groupBy("start_day").agg(trip_count(trips).alias("start_day_cnt"))
             .orderBy("start_day").select("start_day_cnt", "start_day"))
 
 
@@ -79,7 +90,8 @@ def monthly_mean_duration(trips: DataFrame, corrected: bool = False) -> DataFram
     exact ``duration / 3600``.
     """
     hours = F.col("duration") / 3600 if corrected else F.col("duration_hour")
-    return (trips.groupBy("start_month").agg(F.avg(hours).alias("mean_month_duration_hour"))
+    mean = F.sum(hours * F.col("n_trips")) / F.sum("n_trips") if "n_trips" in trips.columns else F.avg(hours)
+    return (trips.groupBy("start_month").agg(mean.alias("mean_month_duration_hour"))
             .orderBy(F.desc("mean_month_duration_hour"), "start_month"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import utc_instant
-from dockflow.operators.cleaning import over_clean_trips
+from dockflow.operators.cleaning import over_clean_trips, typed_value
 
 ORDER_KEYS = ["start_rental_date_time", "end_rental_date_time", "rental_id"]
 
@@ -34,6 +34,30 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates(SOURCE_COLUMNS)
 
 
+def undocked_rentals(raw: DataFrame) -> DataFrame:
+    """Rentals that were never docked, with the place and time at which the bike was next taken.
+
+    Lines count as one rental if rental, bike, start station and start time are equal after casting, all four readable;
+    other faults don't matter. The bike's next start is looked up within the day first and then among the first starts
+    of its later days, so no task holds a bike's whole history. The last three columns are NULL if it never came back.
+    """
+    keys = ["rental_id", "bike_id", "start_station_id", "start_rental_date_time"]
+    lines = raw.select(*[typed_value(name).alias(name) for name in [*keys, "end_station_id"]]).dropna(subset=keys)
+    rentals = lines.groupBy(*keys).agg(F.max("end_station_id").isNotNull().alias("docked"))
+    taken = F.struct(F.col("start_rental_date_time").alias("at"), F.col("station_id").alias("station"))
+    starts = (rentals.groupBy("bike_id", "start_rental_date_time").agg(F.min("start_station_id").alias("station_id"))
+              .select("bike_id", F.to_date("start_rental_date_time").alias("day"), taken.alias("taken")))
+    later = starts.withColumn("later", F.lead("taken").over(Window.partitionBy("bike_id", "day").orderBy("taken")))
+    days = (starts.groupBy("bike_id", "day").agg(F.min("taken").alias("first"))
+            .select("bike_id", "day", F.lead("first").over(Window.partitionBy("bike_id").orderBy("day")).alias("next_day")))
+    found = later.join(days, ["bike_id", "day"]).select(
+        "bike_id", F.col("taken.at").alias("start_rental_date_time"), F.coalesce("later", "next_day").alias("found"))
+    seconds = F.unix_seconds(utc_instant(F.col("found.at"))) - F.unix_seconds(utc_instant(F.col("start_rental_date_time")))
+    return (rentals.filter("NOT docked").join(found, ["bike_id", "start_rental_date_time"])
+            .select(*keys, F.col("found.station").alias("found_station_id"), F.col("found.at").alias("found_at"),
+                    (seconds / 3600).alias("hours_missing")))
+
+
 def bike_usage(trips: DataFrame) -> DataFrame:
     """Per bike over distinct trip rows: trips, hours, stations visited, first and last start.
 
@@ -139,3 +163,25 @@ o AS (SELECT *, lag(end_station_id) OVER w AS p_end, lag(rental_id) OVER w AS p_
 SELECT bike_id, p_end AS from_station_id, start_station_id AS to_station_id, p_id AS prev_rental_id,
        rental_id AS next_rental_id, p_time AS idle_from, start_rental_date_time AS idle_to
 FROM o WHERE p_id IS NOT NULL AND start_station_id <> p_end""".lstrip())
+
+UNDOCKED_RENTALS_SQL = """
+WITH typed AS (
+  SELECT CASE WHEN abs(trunc(try_cast(rental_id AS DOUBLE))) < 2147483648 THEN CAST(trunc(try_cast(rental_id AS DOUBLE)) AS INT) END AS rental_id,
+         CASE WHEN abs(trunc(try_cast(bike_id AS DOUBLE))) < 2147483648 THEN CAST(trunc(try_cast(bike_id AS DOUBLE)) AS INT) END AS bike_id,
+         CASE WHEN abs(trunc(try_cast(start_station_id AS DOUBLE))) < 2147483648
+              THEN CAST(trunc(try_cast(start_station_id AS DOUBLE)) AS INT) END AS start_station_id,
+         CASE WHEN regexp_full_match(start_rental_date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_cast(start_rental_date_time AS TIMESTAMP) END AS start_rental_date_time,
+         abs(trunc(try_cast(end_station_id AS DOUBLE))) < 2147483648 AS docked
+  FROM rentals),
+rented AS (
+  SELECT * EXCLUDE (docked), coalesce(bool_or(docked), false) AS docked FROM typed
+  WHERE rental_id IS NOT NULL AND bike_id IS NOT NULL AND start_station_id IS NOT NULL AND start_rental_date_time IS NOT NULL
+  GROUP BY ALL),
+later AS (
+  SELECT a.rental_id, a.bike_id, a.start_station_id, a.start_rental_date_time,
+         min(struct_pack(t := b.start_rental_date_time, s := b.start_station_id)) AS found
+  FROM rented a LEFT JOIN rented b ON b.bike_id = a.bike_id AND b.start_rental_date_time > a.start_rental_date_time
+  WHERE NOT a.docked GROUP BY ALL)
+SELECT rental_id, bike_id, start_station_id, start_rental_date_time, found.s AS found_station_id, found.t AS found_at,
+       (epoch(found.t) - epoch(start_rental_date_time)) / 3600 AS hours_missing FROM later"""

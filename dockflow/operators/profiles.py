@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.calendar import DAY_PART_LABELS
 from dockflow.functions.categories import CATEGORY_LABELS
 from dockflow.operators.cleaning import over_clean_trips
+from dockflow.operators.demand import trip_count
 from dockflow.operators.stats import pearson
 from dockflow.functions.geo_sql import bng_sql
 
@@ -22,17 +23,18 @@ DIMENSION_COLUMNS = ["station_id", "station_name", "longitude", "latitude", "geo
 def modal_time_of_day(trips: DataFrame, side: str) -> DataFrame:
     """Most frequent day-part per start or end station id; ties go to the lowest label.
 
-    ``mode`` keeps one counter per label and aggregates partially on each
-    task, so a station with a large share of trips is no harder than others.
+    Trips are counted by station and day-part first, which leaves a few rows per
+    station, so one with a large share of trips is no harder than others.
     """
     sid, period = f"{side}_station_id", f"{side}_time_of_day"
-    return trips.groupBy(sid).agg(F.mode(F.col(period), True).alias(f"mode_{period}"))
+    counts = trips.groupBy(sid, period).agg(trip_count(trips).alias("n"))
+    return counts.groupBy(sid).agg(F.min_by(period, F.struct(-F.col("n"), period)).alias(f"mode_{period}"))
 
 
 def station_period_counts(trips: DataFrame, side: str) -> DataFrame:
     """Trips per station id, printed name and day-part."""
     keys = [f"{side}_station_id", f"{side}_station_name", f"{side}_time_of_day"]
-    return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    return trips.groupBy(*keys).agg(trip_count(trips).alias("count"))
 
 
 def station_modal_period(trips: DataFrame, dimension: DataFrame, side: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The full report run: cleaned trips, station and POI layers, and sixteen report tables.
 
-Raw extracts are scanned once: the cleaned table is written as Parquet and
-every trip report reads only the columns it needs from it. The station
+Raw extracts are scanned once: the cleaned table is written as Parquet. Four
+small tables of trips counted by link, start, end and day are taken from it, and
+every trip report is derived from one of them. The station
 dimension, the POI layer and the station-POI pairs are also written once and
 shared by the map tables. Reports are written as CSV with a header; small
 ordered reports go to a single file.
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.operators import cleaning, demand, layers, profiles, spatial
 from dockflow.session import scratch_dir
@@ -20,20 +22,33 @@ from dockflow.plans.trip_reports import raw_rentals
 from dockflow.sources.tables import read_point_layer, read_stations, table_path
 
 
-def build_reports(trips: DataFrame, dimension: DataFrame, pairs: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
-    """Every report of the analysis as (DataFrame, single_file) by report name."""
+#: Columns by which the trips are counted for the reports.
+COUNTED_BY = {
+    "links": ["start_station_id", "end_station_id"],
+    "start": ["start_station_id", "start_station_name", "start_time_of_day"],
+    "end": ["end_station_id", "end_station_name", "end_time_of_day"],
+    "days": ["start_day", "start_day_of_week", "start_month", "duration_hour"],
+}
+
+
+def build_reports(counts: dict[str, DataFrame], dimension: DataFrame,
+                  pairs: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+    """Every report of the analysis as (DataFrame, single_file) by report name.
+
+    ``counts`` holds the trips for each name of ``COUNTED_BY``, counted by its columns.
+    """
+    days = counts["days"]
     reports: dict[str, tuple[DataFrame, bool]] = {
-        "top_links": (demand.top_links(trips), True),
-        "top_stations_start": (demand.top_stations(trips, "start"), True),
-        "top_stations_end": (demand.top_stations(trips, "end"), True),
-        "time_of_day_frequency_start": (demand.time_of_day_frequency(trips, "start"), True),
-        "time_of_day_frequency_end": (demand.time_of_day_frequency(trips, "end"), True),
-        "weekday_frequency": (demand.weekday_frequency(trips), True),
-        "month_frequency": (demand.month_frequency(trips), True),
-        "daily_trip_counts": (demand.daily_trip_counts(trips), True),
-        "monthly_mean_duration": (demand.monthly_mean_duration(trips), True),
+        "top_links": (demand.top_links(counts["links"]), True),
+        "weekday_frequency": (demand.weekday_frequency(days), True),
+        "month_frequency": (demand.month_frequency(days), True),
+        "daily_trip_counts": (demand.daily_trip_counts(days), True),
+        "monthly_mean_duration": (demand.monthly_mean_duration(days), True),
     }
     for side in ("start", "end"):
+        trips = counts[side]
+        reports[f"top_stations_{side}"] = (demand.top_stations(trips, side), True)
+        reports[f"time_of_day_frequency_{side}"] = (demand.time_of_day_frequency(trips, side), True)
         reports[f"station_modal_period_{side}"] = (profiles.station_modal_period(trips, dimension, side), False)
         reports[f"station_period_volume_{side}"] = (profiles.station_period_volume(trips, dimension, side), False)
         reports[f"station_poi_profile_{side}"] = (profiles.station_poi_profile(pairs, trips, side), False)
@@ -64,16 +79,21 @@ def report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     trips = spark.read.parquet(f"{out}/clean_trips")
     dimension = spark.read.parquet(f"{out}/station_dimension")
     pairs = spark.read.parquet(f"{out}/pois_near_stations")
-    reports = build_reports(trips, dimension, pairs)
+
+    def store_counts(name: str) -> tuple[str, DataFrame]:
+        path = f"{out}/counts/{name}"
+        write_table(demand.counted(trips, *COUNTED_BY[name]), path)
+        return name, spark.read.parquet(path)
 
     def write_one(name: str) -> tuple[str, int, str]:
         df, single = reports[name]
-        path = f"{out}/reports/{name}"
-        write_report(df, path, single_file=single)
-        return name, spark.read.option("header", True).csv(path).count(), path
+        path, written = f"{out}/reports/{name}", Observation()
+        write_report(df.observe(written, F.count(F.lit(1)).alias("rows")), path, single_file=single)
+        return name, written.get["rows"], path
 
     # The reports are independent jobs over stored tables; submitting several
     # at once keeps every core busy while each small job waits on its stages.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        counts = list(pool.map(write_one, reports))
-    return spark.createDataFrame(counts, "report string, n_rows bigint, path string")
+        reports = build_reports(dict(pool.map(store_counts, COUNTED_BY)), dimension, pairs)
+        written = list(pool.map(write_one, reports))
+    return spark.createDataFrame(written, "report string, n_rows bigint, path string")

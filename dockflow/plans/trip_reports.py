@@ -171,6 +171,10 @@ def duration_hour_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.duration_hour_fit(cleaned(spark, data_dir))
 
 
+def undocked_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.undocked_rentals(raw_rentals(spark, data_dir))
+
+
 def bike_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.bike_usage(cleaned(spark, data_dir))
 

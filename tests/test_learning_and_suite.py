@@ -75,7 +75,9 @@ def test_report_files_hold_the_job_results(spark, small):
     out = tempfile.mkdtemp(prefix="reports-")
     written = {r.report: r.path for r in report_suite.report_suite(spark, small, out).collect()}
     trips = cleaned(spark, small)
-    for name, job in [("top_links", demand.top_links), ("daily_trip_counts", demand.daily_trip_counts)]:
+    for name, job in [("top_links", demand.top_links), ("daily_trip_counts", demand.daily_trip_counts),
+                      ("monthly_mean_duration", demand.monthly_mean_duration), ("month_frequency", demand.month_frequency),
+                      ("top_stations_end", lambda rows: demand.top_stations(rows, "end"))]:
         expected = job(trips)
         got = spark.read.option("header", True).schema(expected.schema).csv(written[name])
         assert compare_frames(got.toPandas(), expected.toPandas(), ordered=True) == []

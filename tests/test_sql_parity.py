@@ -54,6 +54,7 @@ CASES = {
     "bike_relocations": (trip_reports.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
     "station_stock_needs": (planning_reports.station_stock_needs, planning.STATION_STOCK_NEEDS_SQL),
     "bikes_in_use": (planning_reports.bikes_in_use, planning.BIKES_IN_USE_SQL),
+    "undocked_rentals": (trip_reports.undocked_rentals, fleet.UNDOCKED_RENTALS_SQL),
     "trip_upsert": (trip_reports.trip_upsert, trip_upsert.TRIP_UPSERT_SQL),
     "station_null_columns": (station_reports.station_null_columns, layers.STATION_NULL_COLUMNS_SQL),
     "station_uniqueness": (station_reports.station_uniqueness, layers.STATION_UNIQUENESS_SQL),
