@@ -133,13 +133,21 @@ def clean_trips(raw: DataFrame, corrected: bool = False, keep_source: bool = Fal
     end hour of 0-5 night. ``keep_source`` carries ``source_file`` last.
     """
     extra = ["source_file"] if keep_source else []
-    typed = raw.select(*TRIP_COLUMNS, *extra).transform(cast_numeric).transform(parse_timestamps)
-    enriched = (typed.transform(drop_incomplete).transform(trim_names)
-                .transform(calendar_parts, "start").transform(calendar_parts, "end", corrected)
-                .transform(clock_parts, "start").transform(clock_parts, "end")
-                .transform(duration_units)
-                .transform(time_of_day, "start").transform(time_of_day, "end", corrected))
-    return enriched.select(*CLEAN_COLUMNS, *extra)
+    return typed_trips(raw.select(*TRIP_COLUMNS, *extra)).transform(derive_columns, corrected).select(*CLEAN_COLUMNS, *extra)
+
+
+def typed_trips(raw: DataFrame) -> DataFrame:
+    """The usable lines with their trip columns typed and names trimmed, without derived columns."""
+    return (raw.transform(cast_numeric).transform(parse_timestamps)
+            .transform(drop_incomplete).transform(trim_names))
+
+
+def derive_columns(typed: DataFrame, corrected: bool = False) -> DataFrame:
+    """Add the calendar, clock, duration and day-part columns of the cleaned trip table."""
+    return (typed.transform(calendar_parts, "start").transform(calendar_parts, "end", corrected)
+            .transform(clock_parts, "start").transform(clock_parts, "end")
+            .transform(duration_units)
+            .transform(time_of_day, "start").transform(time_of_day, "end", corrected))
 
 
 def trip_quarantine(raw: DataFrame) -> DataFrame:
@@ -181,16 +189,18 @@ def duplicate_rental_lines(raw: DataFrame) -> DataFrame:
 
     ``n_versions`` counts distinct versions of the nine trip columns, NULL
     equal to NULL and the source file ignored; ``n_versions = 1`` means the
-    extra lines are pure re-deliveries. Only the lines of repeated ids are compared.
+    extra lines are pure re-deliveries. Of each line only the id, a hash of the trip
+    columns and the file are moved, once. Hashes are compared within one id.
     """
-    version = F.struct(*[F.col(c) for c in TRIP_COLUMNS])
-    repeated = (raw.groupBy("rental_id").agg(F.count(F.lit(1)).alias("lines")).filter("lines >= 2")
-                .select(F.col("rental_id").alias("repeated_id")))
-    lines = raw.join(repeated, F.col("rental_id").eqNullSafe(F.col("repeated_id")), "left_semi")
-    return (lines.groupBy("rental_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_distinct(version).alias("n_versions"),
-                 F.count_distinct("source_file").alias("n_files")))
+    # The hash passes over NULLs, so it also takes in which columns have them.
+    version = F.xxhash64(*TRIP_COLUMNS, *[F.col(c).isNull() for c in TRIP_COLUMNS])
+    lines = raw.select("rental_id", version.alias("version"), "source_file").repartition("rental_id")
+    return (lines.groupBy("rental_id", "version", "source_file").agg(F.count(F.lit(1)).alias("lines"))
+            .groupBy("rental_id")
+            .agg(F.sum("lines").alias("n_lines"),
+                 F.size(F.collect_set("version")).cast("long").alias("n_versions"),
+                 F.size(F.collect_set("source_file")).cast("long").alias("n_files"))
+            .filter("n_lines >= 2"))
 
 
 def extract_week_start(source_file: Column) -> Column:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dockflow.operators import cleaning
 from dockflow.operators.cleaning import CLEAN_COLUMNS, clean_trips, trip_null_counts, trip_quarantine
 from dockflow.plans.trip_reports import raw_rentals
 from tests.helpers import raw_lines
@@ -106,3 +107,14 @@ def test_null_counts_cover_every_column(spark, odd):
 def test_empty_input(spark):
     raw = raw_lines(spark, [])
     assert clean_trips(raw).count() == 0 and trip_quarantine(raw).count() == 0
+
+
+def test_duplicate_rental_lines_move_each_line_once_and_tell_nulls_apart(spark):
+    rows = [{"rental_id": "1", "end_station_id": None, "end_station_name": "x", "source_file": "a.csv"},
+            {"rental_id": "1", "end_station_id": "x", "end_station_name": None, "source_file": "b.csv"},
+            {"rental_id": "1", "end_station_id": "x", "end_station_name": None, "source_file": "b.csv"},
+            {"rental_id": "2", "source_file": "a.csv"}]
+    got = cleaning.duplicate_rental_lines(raw_lines(spark, rows))
+    assert [tuple(row) for row in got.collect()] == [("1", 3, 2, 2)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Expand" not in plan
