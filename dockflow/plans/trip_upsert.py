@@ -16,8 +16,8 @@ copy-on-write table without a transaction log.
 The kept version of a rental is the largest of (source_file, start time,
 end time, duration, bike id, start id, end id, start name, end name). That
 choice is a maximum, so merging extracts one at a time or all at once gives
-the same table, and it is computed as an aggregate keyed by rental id with
-partial aggregation on every task.
+the same table, and it is computed as an aggregate keyed by rental id. Only the
+columns that it compares are moved; the derived ones are computed afterwards.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.cleaning import CLEAN_COLUMNS, clean_trips, over_clean_trips
+from dockflow.operators.cleaning import CLEAN_COLUMNS, clean_trips, derive_columns, over_clean_trips, typed_trips
 from dockflow.sources.tables import RENTALS_SCHEMA
 
 # Tie-break order of versions of one rental, after the extract name.
@@ -71,15 +71,16 @@ def upsert_extracts(spark: SparkSession, lines: DataFrame, table_dir: str) -> Da
     every extract in ``lines`` is already loaded).
     """
     log = loaded_extracts(spark, table_dir)
-    fresh = lines.join(log.select("source_file").distinct(), "source_file", "left_anti")
+    # The log has one short row for each extract.
+    fresh = lines.join(F.broadcast(log.select("source_file").distinct()), "source_file", "left_anti")
     if fresh.isEmpty():
         return read_trip_table(spark, table_dir)
     version = (current_version(spark, table_dir) or 0) + 1
-    incoming = clean_trips(fresh, keep_source=True)
-    merged = read_trip_table(spark, table_dir).unionByName(incoming)
-    rest = [c for c in TABLE_COLUMNS if c not in VERSION_ORDER and c != "rental_id"]
-    best = F.max(F.struct(*VERSION_ORDER, *rest)).alias("v")
-    table = merged.groupBy("rental_id").agg(best).select("rental_id", "v.*").select(*TABLE_COLUMNS)
+    incoming = typed_trips(fresh).select("rental_id", *VERSION_ORDER)
+    merged = read_trip_table(spark, table_dir).select("rental_id", *VERSION_ORDER).unionByName(incoming)
+    # Few rentals come twice, so lines are dealt out before they are compared, and derived columns follow after.
+    best = merged.repartition("rental_id").groupBy("rental_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("v"))
+    table = derive_columns(best.select("rental_id", "v.*")).select(*TABLE_COLUMNS)
     table.write.mode("overwrite").parquet(f"{table_dir}/data/version={version}")
     entries = fresh.select("source_file").distinct().withColumn("version", F.lit(version).cast("long"))
     entries.coalesce(1).write.mode("append").parquet(f"{table_dir}/loaded")

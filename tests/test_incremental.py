@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.frames import compare_frames
 from dockflow.operators.cleaning import clean_trips
 from dockflow.plans.trip_reports import raw_rentals
+from dockflow.plans import trip_upsert
 from dockflow.plans.trip_upsert import read_trip_table, upsert_extracts
 from dockflow.streaming import extracts
 from tests.helpers import raw_lines
@@ -43,6 +44,13 @@ def test_upsert_keeps_the_latest_extract(spark):
     assert len(got) == 1 and got[0].duration == 120.0 and got[0].source_file == "trips_week_20170109.csv"
 
 
+def test_upsert_moves_no_derived_columns(spark, monkeypatch):
+    moved, derive = [], trip_upsert.derive_columns
+    monkeypatch.setattr(trip_upsert, "derive_columns", lambda df: moved.append(df.columns) or derive(df))
+    upsert_extracts(spark, raw_lines(spark, [{"rental_id": "5", "source_file": "a.csv"}]), tempfile.mkdtemp(prefix="upsert-d-"))
+    assert moved == [["rental_id", *trip_upsert.VERSION_ORDER]]
+
+
 def _land(spark, raw, landing, name, mtime):
     folder = os.path.join(landing, f"source_file={name}")
     raw.filter(F.col("source_file") == name).drop("source_file").coalesce(1).write.parquet(folder)
