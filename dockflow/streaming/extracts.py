@@ -184,16 +184,18 @@ DAILY_SCHEMA = "start_day date, n_trips long, n_dropped long, newest timestamp_n
 
 
 def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
-                                      checkpoint_dir: str, delay: str = "14 days", available_now: bool = True):
+                                      checkpoint_dir: str, delay: str = "14 days", available_now: bool = True,
+                                      files_per_batch: int = 1):
     """Daily trip counts that drop lines more than ``delay`` behind the newest start time seen.
 
     The watermark of an extract is the greatest start time of the earlier ones
-    minus ``delay``. Each batch writes its counts of admitted and dropped lines
-    by day, and in a row without a day the greatest start time so far, so it needs
-    to read only the batch before it. A batch replayed after a failure replaces its
-    own rows.
+    minus ``delay``; extracts that share a batch are taken in the order of their names.
+    Each batch writes its counts of admitted and dropped lines by day, and in a row
+    without a day the greatest start time so far, so it needs to read only the batch
+    before it. A batch replayed after a failure replaces its own rows.
     """
-    cleaned = clean_trips(extract_stream(spark, landing_dir)).select("start_day", "start_rental_date_time")
+    cleaned = clean_trips(extract_stream(spark, landing_dir, files_per_batch), keep_source=True).select(
+        "source_file", "start_rental_date_time")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         start, newest = F.col("start_rental_date_time"), None
@@ -202,9 +204,13 @@ def run_daily_counts_watermark_stream(spark: SparkSession, landing_dir: str, cha
             # As text: a Python time would pass through the session's time zone.
             newest = before.agg(F.max("newest").cast("string")).first()[0]
         so_far = F.lit(newest).cast("timestamp_ntz")
-        late = F.coalesce(start < so_far - F.expr(f"INTERVAL {delay}"), F.lit(False))
-        counts = batch.groupBy("start_day").agg(F.count_if(~late).alias("n_trips"), F.count_if(late).alias("n_dropped"),
-                                                F.max(start).alias("newest"))
+        earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each extract
+        marks = batch.groupBy("source_file").agg(F.max(start).alias("own")).select(
+            F.col("source_file").alias("extract"), F.greatest(so_far, F.max("own").over(earlier)).alias("seen"))
+        late = F.coalesce(start < F.col("seen") - F.expr(f"INTERVAL {delay}"), F.lit(False))
+        counts = (batch.join(F.broadcast(marks), F.col("source_file").eqNullSafe(F.col("extract")))
+                  .groupBy(F.to_date(start).alias("start_day"))
+                  .agg(F.count_if(~late).alias("n_trips"), F.count_if(late).alias("n_dropped"), F.max(start).alias("newest")))
         mark = batch.sparkSession.range(1).select(F.lit(None).cast("date"), F.lit(0).cast("long"), F.lit(0).cast("long"), so_far)
         counts.union(mark).coalesce(1).write.mode("overwrite").parquet(_batch_path(changes_dir, batch_id))
 

@@ -138,3 +138,16 @@ def test_hourly_stream_with_a_generous_watermark_matches_the_batch_count(spark,
                                         extracts.hour_start(F.col("start_rental_date_time")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_departures")))
     assert compare_frames(got.toPandas(), want.toPandas()) == []
+
+
+def test_watermark_stream_gives_the_same_counts_with_several_extracts_a_batch(spark, odd):
+    raw = raw_rentals(spark, odd)
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:8]
+    subset = raw.filter(F.col("source_file").isin(files))
+    landing, changes, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "chg-", "ck-"))
+    for i, name in enumerate(files):
+        _land(spark, subset, landing, name, 1_600_000_000 + i)
+    extracts.run_daily_counts_watermark_stream(spark, landing, changes, ckpt, files_per_batch=3)
+    got = extracts.daily_counts_table(spark, changes)
+    want = extracts.ordered_daily_watermark_counts(clean_trips(subset, keep_source=True))
+    assert compare_frames(got.toPandas(), want.select("start_day", "n_trips", "n_dropped").toPandas()) == []
