@@ -69,10 +69,9 @@ def run_clean_trips_stream(spark: SparkSession, landing_dir: str, table_dir: str
     duplicated or lost.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The files are read twice: that costs less than keeping all lines of a batch.
         clean_trips(batch, keep_source=True).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
         trip_quarantine(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        batch.unpersist()
 
     writer = (extract_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
